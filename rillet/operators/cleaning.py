@@ -125,8 +125,10 @@ def impute_group_mean(df: DataFrame, by: str | list[str], col: str, out: str) ->
     group (no row is lost), and a group with no values stays NULL.
     """
     by = [by] if isinstance(by, str) else list(by)
-    value = nan_to_null(col)
-    means = df.groupBy(*by).agg(F.avg(value).alias("_mean"))
-    joined = df.join(means, [df[b].eqNullSafe(means[b]) for b in by], "left")
-    return joined.select(*[df[c] for c in df.columns],
-                         F.coalesce(nan_to_null(df[col]), means["_mean"]).alias(out))
+    keys = [f"_g{i}" for i in range(len(by))]
+    means = (df.groupBy(*[F.col(b).alias(k) for b, k in zip(by, keys)])
+             .agg(F.avg(nan_to_null(col)).alias("_mean")))
+    cond = all_of([F.col(b).eqNullSafe(F.col(k)) for b, k in zip(by, keys)])
+    joined = df.join(means, cond, "left")
+    return joined.select(*df.columns,
+                         F.coalesce(nan_to_null(col), F.col("_mean")).alias(out))
