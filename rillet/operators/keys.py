@@ -37,17 +37,20 @@ def rank_within_groups(df: DataFrame, by: list[str], order: list, name: str = "r
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    stats = (sliced.groupBy(_PART, *by)
+    gkeys = [f"_rk_g{i}" for i in range(len(by))]
+    stats = (sliced.groupBy(F.col(_PART).alias("_rk_p"), *[F.col(b).alias(g) for b, g in zip(by, gkeys)])
              .agg(F.min(_POS).alias(_FIRST), F.count(F.lit(1)).alias(_N)))
-    w = Window.partitionBy(*by).orderBy(_PART) if by else Window.orderBy(_PART)
+    w = Window.partitionBy(*gkeys).orderBy("_rk_p") if by else Window.orderBy("_rk_p")
     stats = stats.withColumn(_BEFORE, F.sum(_N).over(w) - F.col(_N)).drop(_N)
-    cond = [sliced[_PART] == stats[_PART]] + [sliced[b].eqNullSafe(stats[b]) for b in by]
     if not by:
         # One row per slice: bounded by the partition count, safe to replicate.
         stats = F.broadcast(stats)
+    cond = F.col(_PART) == F.col("_rk_p")
+    for b, g in zip(by, gkeys):
+        cond = cond & F.col(b).eqNullSafe(F.col(g))
     joined = sliced.join(stats, cond, "inner")
-    position = (sliced[_POS] - stats[_FIRST] + stats[_BEFORE] + F.lit(start)).cast("long")
-    return joined.select(*(sliced[c] for c in df.columns), position.alias(name))
+    position = (F.col(_POS) - F.col(_FIRST) + F.col(_BEFORE) + F.lit(start)).cast("long")
+    return joined.select(*df.columns, position.alias(name))
 
 
 def sequence_key(df: DataFrame, order: list, start: int = 1, name: str = "id") -> DataFrame:

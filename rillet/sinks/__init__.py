@@ -85,5 +85,8 @@ def reset_tables(spark: SparkSession, namespace: str, tables: dict[str, StructTy
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({cols}) USING parquet "
                   f"LOCATION '{location.rstrip('/')}/{name}'")
         if mode == "truncate":
-            spark.sql(f"TRUNCATE TABLE `{namespace}`.`{name}`")
+            # Tables live at an explicit location, where TRUNCATE is not allowed; an
+            # overwrite with no rows empties them the same way.
+            (spark.createDataFrame([], schema).write
+             .insertInto(f"`{namespace}`.`{name}`", overwrite=True))
     return sorted(t.name for t in spark.catalog.listTables(namespace))
