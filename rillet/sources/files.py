@@ -20,14 +20,14 @@ def read_source_table(spark: SparkSession, source_dir: str, name: str) -> DataFr
 
 
 def read_json_tree(spark: SparkSession, root: str, schema: StructType,
-                   with_file: str | None = None) -> DataFrame:
+                   with_file: str | None = None, glob: str = "*.json") -> DataFrame:
     """Every ``*.json`` file at any depth under ``root``, one JSON object per line.
 
     ``with_file`` names an extra column holding each row's source file path.
     """
     df = (spark.read.schema(schema)
           .option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", "*.json")
+          .option("pathGlobFilter", glob)
           .json(root))
     return _with_file(df, with_file)
 
@@ -46,13 +46,13 @@ def read_csv_typed(spark: SparkSession, pattern: str, schema: StructType) -> Dat
 
 
 def read_csv_folder(spark: SparkSession, root: str, schema: StructType,
-                    with_file: str | None = None) -> DataFrame:
+                    with_file: str | None = None, glob: str = "*.csv") -> DataFrame:
     """A folder tree of UTF-8 CSV files with headers; quoted fields may hold commas and
     doubled quotes (``""`` is one literal quote), and an empty field reads as NULL."""
     df = (spark.read.schema(schema)
           .option("header", "true")
           .option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", "*.csv")
+          .option("pathGlobFilter", glob)
           .option("quote", '"')
           .option("escape", '"')
           .option("multiLine", "true")
