@@ -76,13 +76,21 @@ def min_max_mean_by(df: DataFrame, key: str, col: str) -> DataFrame:
 def crosstab_long(df: DataFrame, row: str, col: str, name: str = "count") -> DataFrame:
     """Counts for every (row value, column value) pair of the two domains, 0 where none;
     NULL keys are dropped. Expressed as a pivot (the column domain is small and is
-    found by Spark) followed by an unpivot back to long form."""
-    base = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    wide = base.groupBy(row).pivot(col).count().na.fill(0)
-    values = [c for c in wide.columns if c != row]
+    found by Spark) followed by an unpivot back to long form. Pivoted columns are
+    renamed by position, so no value can clash with a column name."""
+    key = "__crosstab_row__"
+    base = (df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
+            .select(F.col(row).alias(key), F.col(col)))
+    col_type = base.schema[col].dataType
+    wide = base.groupBy(key).pivot(col).count()
+    values = wide.columns[1:]
     if not values:
-        return base.select(row, F.col(col), F.lit(0).cast("long").alias(name)).limit(0)
-    return wide.unpivot(row, values, col, name).withColumn(name, F.col(name).cast("long"))
+        return base.select(F.col(key).alias(row), col, F.lit(0).cast("long").alias(name)).limit(0)
+    wide = wide.toDF(key, *[f"_v{i}" for i in range(len(values))])
+    cells = [F.struct(F.lit(v).cast(col_type).alias(col),
+                      F.coalesce(F.col(f"_v{i}"), F.lit(0)).cast("long").alias(name))
+             for i, v in enumerate(values)]
+    return wide.select(F.col(key).alias(row), F.inline(F.array(*cells)))
 
 
 def pivot_table(df: DataFrame, row: str, col: str, agg: Column, values: list | None = None) -> DataFrame:
