@@ -43,6 +43,12 @@ artists AS (
 
 _PLAYS_SQL = "plays AS (SELECT * FROM listen_log WHERE page = 'NextSong')"
 
+# Plays with equal (ts, sessionId, itemInSession, log_file) are numbered by their other
+# columns in table order, NULL first, as the Spark plan does.
+_TIE_BREAK = ", ".join(f"{c} NULLS FIRST" for c in [
+    "artist", "auth", "firstName", "gender", "lastName", "length", "level", "location", "method",
+    "page", "registration", "song", "status", "userAgent", "userId", "song_id", "artist_id"])
+
 _EXACT_SQL = f"""
 WITH {_SONGS_SQL},
 cat AS (SELECT s.song_id, s.title, s.duration, s.artist_id, a.name AS artist_name
@@ -52,7 +58,7 @@ lk2 AS (SELECT lk.*, c.artist_id FROM lk JOIN cat c ON c.song_id = lk.song_id),
 {_PLAYS_SQL},
 m AS (SELECT p.*, lk2.song_id, lk2.artist_id FROM plays p LEFT JOIN lk2
       ON p.song = lk2.title AND p.artist = lk2.artist_name AND p.length = lk2.duration)
-SELECT row_number() OVER (ORDER BY ts, sessionId, itemInSession, log_file) AS songplay_id,
+SELECT row_number() OVER (ORDER BY ts, sessionId, itemInSession, log_file, {_TIE_BREAK}) AS songplay_id,
        epoch_ms(ts) AS start_time, try_cast(userId AS INTEGER) AS user_id, level, song_id,
        artist_id, sessionId AS session_id, location, userAgent AS user_agent
 FROM m"""

@@ -71,15 +71,31 @@ CASES = [
 
 def _norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else v
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
 
 
+def _sort_key(r):
+    return tuple((x is None, str(round(x, 3)) if isinstance(x, float) else str(x)) for x in r)
+
+
 def _rows(rows):
-    out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                    return False
+            elif x != y:
+                return False
+    return True
 
 
 def _duck(source_dir: str, sql: str):
@@ -94,4 +110,4 @@ def _duck(source_dir: str, sql: str):
 def test_query_matches_reference_sql(spark, small_dir, query, sql):
     got = query(spark, small_dir)
     want = _duck(small_dir, sql)
-    assert _rows(got.collect()) == _rows(want)
+    assert _same(_rows(got.collect()), _rows(want))
