@@ -100,6 +100,23 @@ def clean_air_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*cleaned.columns)
 
 
+def _clean_air_sql() -> str:
+    from rillet.schemas import AIR_SAMPLES
+    cols = []
+    for f in AIR_SAMPLES.fields:
+        if f.name == "method_code":
+            cols.append("coalesce(method_code, -1) AS method_code")
+        elif f.dataType.simpleString() == "string":
+            cols.append(f"coalesce({f.name}, '') AS {f.name}")
+        else:
+            cols.append(f.name)
+    return ("SELECT " + ", ".join(cols) + ", CAST(year(date_of_last_change) AS INTEGER) AS part_year, "
+            "CAST(month(date_of_last_change) AS INTEGER) AS part_month FROM air_samples")
+
+
+CLEAN_AIR_QUALITY_SQL = _clean_air_sql()
+
+
 def clean_droughts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned drought rows (county cleaned, format id dropped, period added, NONE filled)."""
     return E.clean_droughts(load_sources(spark, source_dir).droughts)
@@ -336,6 +353,23 @@ def environment_quality_report(spark: SparkSession, source_dir: str) -> DataFram
     return build_environment(spark, source_dir, new_work_folder(spark, "environment")).checks
 
 
+ENVIRONMENT_QUALITY_REPORT_SQL = "WITH " + _FACTS_SQL + """,
+counts AS (
+  SELECT 'states_abbrv' AS t, (SELECT count(*) FROM state_codes) AS n
+  UNION ALL SELECT 'states_counties', (SELECT count(*) FROM sc)
+  UNION ALL SELECT 'fips', (SELECT count(*) FROM fp)
+  UNION ALL SELECT 'wildfires', (SELECT count(*) FROM wf)
+  UNION ALL SELECT 'droughts', (SELECT count(*) FROM dr)
+  UNION ALL SELECT 'airquality', (SELECT count(*) FROM aq)
+  UNION ALL SELECT 'temperatures', (SELECT count(*) FROM tt)
+  UNION ALL SELECT 'annual_reports', (SELECT count(*) FROM (""" + ANNUAL_REPORT_SQL.replace("WITH ", "WITH ", 1) + """))
+  UNION ALL SELECT 'stage_wildfires', (SELECT count(*) FROM fire_records)
+  UNION ALL SELECT 'stage_droughts', (SELECT count(*) FROM drought_reports)
+  UNION ALL SELECT 'stage_airquality', (SELECT count(*) FROM air_samples))
+SELECT t AS "table", 'not_empty' AS "check", n AS observed, n <> 0 AS passed FROM counts
+UNION ALL SELECT 'states_abbrv', 'row_count', count(*), count(*) = 52 FROM (SELECT DISTINCT * FROM state_codes)"""
+
+
 def lost_rows_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per source lost to unmatched counties."""
     src = load_sources(spark, source_dir)
@@ -362,7 +396,7 @@ def catalog_columns(spark: SparkSession, source_dir: str) -> DataFrame:
         spark.catalog.createTable(f"{namespace}.{name}", path=result.tables[name], source="parquet")
     rows = []
     for t in spark.catalog.listTables(namespace):
-        for i, c in enumerate(spark.catalog.listColumns(t.name, namespace)):
+        for i, c in enumerate(spark.catalog.listColumns(f"{namespace}.{t.name}")):
             rows.append((t.name, c.name, c.dataType, i))
     return spark.createDataFrame(rows, "table string, column string, data_type string, position int")
 

@@ -49,7 +49,7 @@ _TIE_BREAK = ", ".join(f"{c} NULLS FIRST" for c in [
     "artist", "auth", "firstName", "gender", "lastName", "length", "level", "location", "method",
     "page", "registration", "song", "status", "userAgent", "userId", "song_id", "artist_id"])
 
-_EXACT_SQL = f"""
+_EXACT_CTES = f"""
 WITH {_SONGS_SQL},
 cat AS (SELECT s.song_id, s.title, s.duration, s.artist_id, a.name AS artist_name
         FROM songs s JOIN artists a USING (artist_id)),
@@ -57,7 +57,9 @@ lk AS (SELECT title, artist_name, duration, min(song_id) AS song_id FROM cat GRO
 lk2 AS (SELECT lk.*, c.artist_id FROM lk JOIN cat c ON c.song_id = lk.song_id),
 {_PLAYS_SQL},
 m AS (SELECT p.*, lk2.song_id, lk2.artist_id FROM plays p LEFT JOIN lk2
-      ON p.song = lk2.title AND p.artist = lk2.artist_name AND p.length = lk2.duration)
+      ON p.song = lk2.title AND p.artist = lk2.artist_name AND p.length = lk2.duration)"""
+
+_EXACT_SQL = _EXACT_CTES + f"""
 SELECT row_number() OVER (ORDER BY ts, sessionId, itemInSession, log_file, {_TIE_BREAK}) AS songplay_id,
        epoch_ms(ts) AS start_time, try_cast(userId AS INTEGER) AS user_id, level, song_id,
        artist_id, sessionId AS session_id, location, userAgent AS user_agent
@@ -194,6 +196,25 @@ def play_counts_by_artist_match(spark: SparkSession, source_dir: str) -> DataFra
                        "title_artist_rows", "whole_seconds_rows"]]))
 
 
+PLAY_COUNTS_BY_ARTIST_MATCH_SQL = f"""
+WITH {_SONGS_SQL},
+cat AS (SELECT s.song_id, s.title, s.duration, s.artist_id, a.name AS artist_name
+        FROM songs s JOIN artists a USING (artist_id)),
+lk AS (SELECT title, artist_name, duration, min(song_id) AS song_id FROM cat GROUP BY ALL),
+{_PLAYS_SQL},
+ex AS (SELECT p.*, lk.song_id FROM plays p LEFT JOIN lk
+       ON p.song = lk.title AND p.artist = lk.artist_name AND p.length = lk.duration)
+SELECT (SELECT count(*) FROM plays) AS plays,
+       (SELECT count(*) FROM ex) AS exact_rows,
+       (SELECT count(song_id) FROM ex) AS exact_matched,
+       (SELECT count(*) FROM plays p JOIN song_catalog c ON p.artist = c.artist_name) AS artist_pairs,
+       (SELECT count(*) FROM plays p JOIN cat ON p.song = cat.title AND p.artist = cat.artist_name)
+         AS title_artist_rows,
+       (SELECT count(*) FROM plays p LEFT JOIN song_catalog c ON p.song = c.title
+          AND p.artist = c.artist_name
+          AND CAST(trunc(p.length) AS BIGINT) = CAST(trunc(c.duration) AS BIGINT)) AS whole_seconds_rows"""
+
+
 def gender_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each gender's share (0 to 1) of the per-level users table."""
     users = M.users_per_level(M.plays(_log(spark, source_dir)))
@@ -261,6 +282,24 @@ SELECT song_id, title, artist_id, year, duration FROM (
 WHERE rn = 1"""
 
 
+CONSTRAINT_VIOLATIONS_SQL = _EXACT_CTES + """,
+fact AS (SELECT try_cast(userId AS INTEGER) AS user_id, song_id, artist_id, epoch_ms(ts) AS start_time FROM m),
+users AS (SELECT DISTINCT try_cast(userId AS INTEGER) AS user_id, firstName, lastName, gender, level FROM plays),
+times AS (SELECT DISTINCT epoch_ms(ts) AS start_time FROM plays)
+SELECT 'users_pk' AS rule,
+       (SELECT count(*) FROM (SELECT user_id FROM users GROUP BY user_id HAVING count(*) > 1)) AS violations
+UNION ALL SELECT 'songplays_song_fk', count(*) FROM fact f WHERE f.song_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM songs s WHERE s.song_id = f.song_id)
+UNION ALL SELECT 'songplays_artist_fk', count(*) FROM fact f WHERE f.artist_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM artists a WHERE a.artist_id = f.artist_id)
+UNION ALL SELECT 'songplays_user_fk', count(*) FROM fact f WHERE f.user_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id = f.user_id)
+UNION ALL SELECT 'songplays_time_fk', count(*) FROM fact f WHERE f.start_time IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM times t WHERE t.start_time = f.start_time)
+UNION ALL SELECT 'songs_title_not_null', count_if(title IS NULL) FROM songs
+UNION ALL SELECT 'artists_name_not_null', count_if(name IS NULL) FROM artists"""
+
+
 def check_no_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL counts of the log's session, time, user and item columns ('' is not NULL)."""
     log = _log(spark, source_dir)

@@ -69,6 +69,43 @@ MUSIC_STAR_BUILD_SQL = f"""SELECT *, CAST(year(start_time) AS INTEGER) AS year,
        CAST(month(start_time) AS INTEGER) AS month FROM ({SONGPLAYS_EXACT_MATCH_SQL})"""
 
 
+STAR_KEYS = {"songplays": "songplay_id", "users": "user_id", "songs": "song_id",
+             "artists": "artist_id", "time": "start_time"}
+
+
+def star_checks(spark: SparkSession, paths: dict[str, str], strict: bool = False) -> DataFrame:
+    """Emptiness and NULL-key checks of the five star tables as written."""
+    tables = {name: spark.read.parquet(paths[name]) for name in STAR_KEYS}
+    checks = [quality.not_empty(t) for t in STAR_KEYS]
+    checks += [quality.no_nulls(t, key, check="no_null_key") for t, key in STAR_KEYS.items()]
+    return quality.run_checks(tables, checks, strict=strict)
+
+
+def music_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds the star and reports its checks (strict mode raises on a failure)."""
+    catalog, log = _inputs(spark, source_dir)
+    paths = build_music_star(catalog, log, new_work_folder(spark, "music-star"))
+    return star_checks(spark, paths)
+
+
+MUSIC_QUALITY_REPORT_SQL = """
+WITH plays AS (SELECT * FROM listen_log WHERE page = 'NextSong'),
+u AS (SELECT DISTINCT try_cast(userId AS INTEGER) AS user_id FROM plays),
+t AS (SELECT DISTINCT epoch_ms(ts) AS start_time FROM plays),
+s AS (SELECT DISTINCT song_id FROM song_catalog),
+a AS (SELECT DISTINCT artist_id FROM song_catalog)
+SELECT 'songplays' AS "table", 'not_empty' AS "check", count(*) AS observed, count(*) <> 0 AS passed FROM plays
+UNION ALL SELECT 'users', 'not_empty', count(*), count(*) <> 0 FROM u
+UNION ALL SELECT 'songs', 'not_empty', count(*), count(*) <> 0 FROM s
+UNION ALL SELECT 'artists', 'not_empty', count(*), count(*) <> 0 FROM a
+UNION ALL SELECT 'time', 'not_empty', count(*), count(*) <> 0 FROM t
+UNION ALL SELECT 'songplays', 'no_null_key', 0, true
+UNION ALL SELECT 'users', 'no_null_key', count_if(user_id IS NULL), count_if(user_id IS NULL) = 0 FROM u
+UNION ALL SELECT 'songs', 'no_null_key', count_if(song_id IS NULL), count_if(song_id IS NULL) = 0 FROM s
+UNION ALL SELECT 'artists', 'no_null_key', count_if(artist_id IS NULL), count_if(artist_id IS NULL) = 0 FROM a
+UNION ALL SELECT 'time', 'no_null_key', count_if(start_time IS NULL), count_if(start_time IS NULL) = 0 FROM t"""
+
+
 def songplays_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """Songplays written in year=/month= folders and read back; rows per folder."""
     catalog, log = _inputs(spark, source_dir)

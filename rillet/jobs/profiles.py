@@ -454,6 +454,18 @@ def environment_clean_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return result
 
 
+def _export_sql() -> str:
+    from rillet.jobs.environment import (CLEAN_AIR_QUALITY_SQL, CLEAN_DROUGHTS_SQL,
+                                         CLEAN_TEMPERATURES_SQL, CLEAN_WILDFIRES_SQL)
+    parts = []
+    for name, sql in (("wildfires", CLEAN_WILDFIRES_SQL), ("airquality", CLEAN_AIR_QUALITY_SQL),
+                      ("droughts", CLEAN_DROUGHTS_SQL), ("temperatures", CLEAN_TEMPERATURES_SQL)):
+        parts.append(f"""SELECT '{name}' AS dataset, (SELECT count(*) FROM ({sql})) AS rows,
+       (SELECT CAST(sum(n) AS BIGINT) FROM (SELECT count(*) AS n FROM ({sql}) t GROUP BY t HAVING count(*) > 1))
+         AS duplicates""")
+    return "\nUNION ALL ".join(parts)
+
+
 def duplicate_counts(frames: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name, df in frames.items():
@@ -475,3 +487,6 @@ def json_export_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 JSON_EXPORT_ROUNDTRIP_SQL = """SELECT count(*) AS rows,
        count_if(NONE IS NULL OR isnan(NONE) OR NONE = -1.0) AS none_filled FROM drought_reports"""
+
+
+ENVIRONMENT_CLEAN_EXPORT_SQL = _export_sql()

@@ -22,6 +22,41 @@ def filter_key(df: DataFrame, **key) -> DataFrame:
     return df.where(all_of([F.col(k) == F.lit(v) for k, v in key.items()]))
 
 
+def conform(df: DataFrame, schema, strict: bool = False) -> DataFrame:
+    """Cast staged columns to the schema's types, by name. Blank text becomes NULL and
+    numeric text reaches an integer through a number ('9.0' -> 9). Non-strict casts turn
+    bad values into NULL; strict casts fail the job on the first bad value."""
+    out = []
+    for field in schema.fields:
+        c = F.col(field.name)
+        target = field.dataType.simpleString()
+        if dict(df.dtypes).get(field.name) == "string" and target != "string":
+            c = F.when(F.trim(c) == F.lit(""), F.lit(None)).otherwise(c)
+            if target in ("int", "bigint", "smallint", "tinyint"):
+                c = c.cast("double") if strict else c.try_cast("double")
+        out.append((c.cast(target) if strict else c.try_cast(target)).alias(field.name))
+    return df.select(*out)
+
+
+def year_range(df: DataFrame, date_col: str) -> DataFrame:
+    """One row: the first and last calendar year of a date column."""
+    return df.agg(F.min(F.year(date_col)).alias("first_year"), F.max(F.year(date_col)).alias("last_year"))
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Rows of every frame, duplicates kept, columns matched by name."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def set_difference(left: DataFrame, right: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Rows of ``left`` with no equal row (or key) in ``right``."""
+    keys = keys or left.columns
+    return left.join(right.select(*keys).distinct(), keys, "left_anti")
+
+
 def drop_blank(df: DataFrame, col: str) -> DataFrame:
     """Drop rows whose column is NULL or ''."""
     return df.where(non_blank(col))

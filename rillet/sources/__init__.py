@@ -1,12 +1,13 @@
 """Readers: source tables, file trees, databases and raw-line staging."""
 
 from rillet.sources.files import (read_csv_folder, read_csv_typed, read_db_table, read_json_glob,
-                                  read_json_tree, read_parquet, read_source_table)
-from rillet.sources.staging import (classify_log_lines, load_errors, stage_json_auto,
+                                  read_json_tree, read_parquet, read_source_table,
+                                  sql_on_views, stage_files)
+from rillet.sources.staging import (classify_log_lines, load_errors, read_log_tree, stage_json_auto,
                                     stage_json_paths, stage_with_quarantine)
 
 __all__ = [
-    "classify_log_lines", "load_errors", "read_csv_folder", "read_csv_typed", "read_db_table",
+    "classify_log_lines", "load_errors", "read_log_tree", "read_csv_folder", "read_csv_typed", "read_db_table",
     "read_json_glob", "read_json_tree", "read_parquet", "read_source_table", "stage_json_auto",
-    "stage_json_paths", "stage_with_quarantine",
+    "stage_json_paths", "stage_with_quarantine", "stage_files", "sql_on_views",
 ]

@@ -85,3 +85,29 @@ def _with_file(df: DataFrame, name: str | None) -> DataFrame:
     if not name:
         return df
     return df.withColumn(name, df["_metadata.file_path"])
+
+
+def stage_files(spark: SparkSession, template: str, run_date, schema: StructType,
+                data_format: str = "json", json_paths: list[str] | None = None,
+                delimiter: str = ",", ignore_header: bool = True) -> DataFrame:
+    """The files of one run period: ``template`` is formatted with the run's ``year``,
+    ``month`` and ``day`` (the template decides zero padding, e.g. ``{month:02d}``), then
+    read as JSON lines (by key, or by ordered ``json_paths``) or as CSV."""
+    path = template.format(year=run_date.year, month=run_date.month, day=run_date.day)
+    if data_format == "csv":
+        return (spark.read.schema(schema).option("header", str(ignore_header).lower())
+                .option("sep", delimiter).option("escape", '"').csv(path))
+    if data_format != "json":
+        raise ValueError(f"unsupported format {data_format!r}")
+    if json_paths is None:
+        return spark.read.schema(schema).json(path)
+    from rillet.sources.staging import stage_json_paths
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    return stage_json_paths(lines, json_paths, schema)
+
+
+def sql_on_views(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Register each frame as a temporary view under its keyword name and run ``query``."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(query)

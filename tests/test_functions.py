@@ -70,3 +70,10 @@ def test_row_greatest_skips_nulls(spark):
     r = one(spark, "a double, b double, c double", [(1.0, None, 3.0), (None, None, None)],
             row_greatest("a", "b", "c").alias("g"))
     assert [x["g"] for x in r] == [3.0, None]
+
+
+def test_sql_function_matches_column_expression(spark):
+    from rillet.functions.numbers import register_sql_functions
+    register_sql_functions(spark)
+    rows = spark.sql("SELECT int_or_sentinel(v) AS x FROM VALUES (''), ('3.0'), (NULL), ('0328') AS t(v)").collect()
+    assert [r["x"] for r in rows] == [-1, 3, None, 328]

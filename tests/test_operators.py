@@ -143,3 +143,20 @@ def test_constraint_counts(spark):
     assert quality.key_violations(users, ["user_id"]).first()["violations"] == 2
     fact = spark.createDataFrame([(1,), (9,), (None,)], "user_id int")
     assert quality.foreign_key_violations(fact, "user_id", users, "user_id").first()["violations"] == 1
+
+
+def test_conform_casts_staged_text(spark):
+    from rillet.schemas import _schema
+    staged = spark.createDataFrame([("9.0", "", "2018-11-01", "x"), ("12", "1.5", "bad", None)],
+                                   "a string, b string, d string, s string")
+    out = cleaning.conform(staged, _schema("a INT, b DOUBLE, d DATE, s STRING")).collect()
+    assert [tuple(r) for r in out] == [(9, None, dt.date(2018, 11, 1), "x"), (12, 1.5, None, None)]
+    with pytest.raises(Exception):
+        cleaning.conform(staged, _schema("a INT, b DOUBLE, d DATE, s STRING"), strict=True).collect()
+
+
+def test_set_difference_and_union(spark):
+    a = spark.createDataFrame([(1,), (2,), (2,)], "k int")
+    b = spark.createDataFrame([(2,)], "k int")
+    assert [r["k"] for r in cleaning.set_difference(a, b).collect()] == [1]
+    assert cleaning.union_all(a, b).count() == 4

@@ -50,3 +50,18 @@ def test_tree_reader_and_load_errors(spark, scratch):
     # A typed load also rejects the line whose session id is a JSON string.
     errors = load_errors(spark, scratch, LOG_EVENT)
     assert errors.count() == 3 and errors.where(F.col("file_path").contains("f2")).count() == 2
+
+
+def test_stage_files_by_period_template(spark, scratch):
+    import datetime as dt
+    from rillet.sources.files import stage_files
+    rows = spark.createDataFrame([("2018", "11", '{"ts": 1, "sessionId": 3, "page": "Home"}'),
+                                  ("2018", "12", '{"ts": 2, "sessionId": 4, "page": "Home"}')],
+                                 "y string, m string, line string")
+    rows.select("y", "m", "line").write.partitionBy("y", "m").text(f"{scratch}/log")
+    paths = [f"$['{f}']" for f in LOG_EVENT_FIELDS]
+    staged = stage_files(spark, scratch + "/log/y={year}/m={month:02d}/", dt.date(2018, 11, 15),
+                         LOG_EVENT, json_paths=paths)
+    assert [r["ts"] for r in staged.collect()] == [1]
+    by_key = stage_files(spark, scratch + "/log/y={year}/m={month}/", dt.date(2018, 12, 1), LOG_EVENT)
+    assert [r["sessionId"] for r in by_key.collect()] == [4]
