@@ -34,14 +34,16 @@ class Sources:
 
 def load_sources(spark: SparkSession, source_dir: str) -> Sources:
     """The five environmental sources, each read with its declared schema."""
-    r = lambda name: read_source_table(spark, source_dir, name)
-    return Sources(r("fire_records"), r("air_samples"), r("drought_reports"),
-                   r("state_temperatures"), r("state_codes"))
+    def read(name: str) -> DataFrame:
+        return read_source_table(spark, source_dir, name)
+
+    return Sources(read("fire_records"), read("air_samples"), read("drought_reports"),
+                   read("state_temperatures"), read("state_codes"))
 
 
 @dataclass
 class Warehouse:
-    states_abbrv: DataFrame
+    states_abbrv: DataFrame | None
     states_counties: DataFrame
     fips: DataFrame
     wildfires: DataFrame
@@ -55,7 +57,8 @@ class Warehouse:
 
 
 def model_warehouse(src: Sources) -> Warehouse:
-    """The eight warehouse tables as plans over the sources (nothing written)."""
+    """The warehouse tables the annual report needs, as plans over the sources (nothing
+    written; the state lookup with its index is built by ``build_environment``)."""
     counties = E.states_counties_dim(src.fires)
     fips = E.fips_dim(src.fires, src.droughts)
     wildfires = E.wildfires_table(src.fires, fips, counties)
@@ -63,8 +66,7 @@ def model_warehouse(src: Sources) -> Warehouse:
     airquality = E.airquality_table(src.air, src.states, counties)
     temperatures = E.temperatures_table(src.temps)
     report = E.annual_report(airquality, temperatures, wildfires, droughts, counties, src.states)
-    return Warehouse(E.states_abbrv(src.states), counties, fips, wildfires, droughts,
-                     airquality, temperatures, report)
+    return Warehouse(None, counties, fips, wildfires, droughts, airquality, temperatures, report)
 
 
 # ---------------------------------------------------------------- cleaned sources
@@ -166,17 +168,22 @@ def fips_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def wildfires_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed wildfire fact with its county and FIPS ids."""
-    return model_warehouse(load_sources(spark, source_dir)).wildfires
+    src = load_sources(spark, source_dir)
+    return E.wildfires_table(src.fires, E.fips_dim(src.fires, src.droughts),
+                             E.states_counties_dim(src.fires))
 
 
 def droughts_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed drought fact with its FIPS and county ids."""
-    return model_warehouse(load_sources(spark, source_dir)).droughts
+    src = load_sources(spark, source_dir)
+    return E.droughts_table(src.droughts, E.fips_dim(src.fires, src.droughts),
+                            E.states_counties_dim(src.fires))
 
 
 def airquality_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Air-quality fact with the county id, city, AQI and date of last change."""
-    return model_warehouse(load_sources(spark, source_dir)).airquality
+    src = load_sources(spark, source_dir)
+    return E.airquality_table(src.air, src.states, E.states_counties_dim(src.fires))
 
 
 def temperatures_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -373,8 +380,10 @@ UNION ALL SELECT 'states_abbrv', 'row_count', count(*), count(*) = 52 FROM (SELE
 def lost_rows_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per source lost to unmatched counties."""
     src = load_sources(spark, source_dir)
-    w = model_warehouse(src)
-    return lost_rows(src, w.wildfires, w.droughts, w.airquality)
+    counties, fips = E.states_counties_dim(src.fires), E.fips_dim(src.fires, src.droughts)
+    return lost_rows(src, E.wildfires_table(src.fires, fips, counties),
+                     E.droughts_table(src.droughts, fips, counties),
+                     E.airquality_table(src.air, src.states, counties))
 
 
 LOST_ROWS_BY_SOURCE_SQL = "WITH " + _FACTS_SQL + """

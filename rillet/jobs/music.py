@@ -43,11 +43,10 @@ artists AS (
 
 _PLAYS_SQL = "plays AS (SELECT * FROM listen_log WHERE page = 'NextSong')"
 
-# Plays with equal (ts, sessionId, itemInSession, log_file) are numbered by their other
-# columns in table order, NULL first, as the Spark plan does.
+# Plays with equal (ts, sessionId, itemInSession, log_file) are numbered by the other
+# columns the fact is built from, NULL first, as the Spark plan does.
 _TIE_BREAK = ", ".join(f"{c} NULLS FIRST" for c in [
-    "artist", "auth", "firstName", "gender", "lastName", "length", "level", "location", "method",
-    "page", "registration", "song", "status", "userAgent", "userId", "song_id", "artist_id"])
+    "userId", "level", "song", "artist", "length", "location", "userAgent", "song_id", "artist_id"])
 
 _EXACT_CTES = f"""
 WITH {_SONGS_SQL},

@@ -303,6 +303,7 @@ def load_music_scheduled(catalog: DataFrame, log: DataFrame, out: str,
     report = quality.run_checks(tables, checks)
     sinks.write_parquet(report, f"{out}/check_report")
     report = spark.read.parquet(f"{out}/check_report")
+    quality.log_report(report)
     if strict:
         quality.enforce(report)
     return report

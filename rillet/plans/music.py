@@ -26,6 +26,9 @@ from rillet.operators.dedupe import first_by_key
 from rillet.operators.keys import hash_key, sequence_key, unique_key
 
 PLAY_ORDER = ["ts", "sessionId", "itemInSession", "log_file"]
+# Log columns the fact is built from; numbering breaks ties in PLAY_ORDER by the rest
+# of these, so only they are read from the log.
+PLAY_FACT_INPUT = [*PLAY_ORDER, "userId", "level", "song", "artist", "length", "location", "userAgent"]
 
 SONGPLAY_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
                     "session_id", "location", "user_agent"]
@@ -172,7 +175,7 @@ def songplays_exact(log: DataFrame, songs: DataFrame, artists: DataFrame, start:
                     with_period: bool = False) -> DataFrame:
     """The default fact: one row per play, exact matching, ids ``start..`` numbered by
     ``PLAY_ORDER`` (ts, sessionId, itemInSession, log_file)."""
-    matched = match_exact(plays(log), songs, artists)
+    matched = match_exact(plays(log).select(*PLAY_FACT_INPUT), songs, artists)
     numbered = sequence_key(matched, PLAY_ORDER, start=start, name="_seq")
     fact = _fact_columns(numbered, from_epoch_millis("ts"), F.col("_seq"))
     return add_play_period(fact) if with_period else fact

@@ -35,7 +35,7 @@ def exact_lookup(catalog: DataFrame) -> DataFrame:
 
 def songplays_batch(events: DataFrame, lookup: DataFrame, batch_id: int) -> DataFrame:
     """The songplays rows of one micro-batch of log events."""
-    play_rows = M.plays(events)
+    play_rows = M.plays(events).select(*M.PLAY_FACT_INPUT[:3], *M.PLAY_FACT_INPUT[4:])
     cond = ((play_rows["song"] == lookup["title"]) & (play_rows["artist"] == lookup["artist_name"])
             & (play_rows["length"] == lookup["duration"]))
     matched = play_rows.join(lookup, cond, "left").select(play_rows["*"], lookup["song_id"],
