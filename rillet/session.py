@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for time parts, AQE for runtime re-planning
 # (coalescing, skew-join splitting, broadcast conversion measured at run time).
+# Writers state their partition overwrite mode explicitly.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Let Spark delete checkpoint files of datasets that are no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -49,7 +49,7 @@ def test_tree_reader_and_load_errors(spark, scratch):
     assert rejected.count() == 2
     # A typed load also rejects the line whose session id is a JSON string.
     errors = load_errors(spark, scratch, LOG_EVENT)
-    assert errors.count() == 3 and errors.where(F.col("file_path").contains("f2")).count() == 2
+    assert errors.count() == 3 and errors.where(F.col("file_path").contains("file_path=f2/")).count() == 2
 
 
 def test_stage_files_by_period_template(spark, scratch):
