@@ -337,3 +337,27 @@ def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
         one = df.select(F.lit(rule).alias("rule"), "violations")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def late_plays_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of the log files: plays, and plays whose file is dated after the play's
+    UTC day (late rows). A month reload replaces the rows of that month's files, so late
+    rows stay with their file's month; this sizes how many cross a month boundary."""
+    p = M.plays(_log(spark, source_dir))
+    file_day = F.to_date(F.regexp_extract("log_file", r"(\d{4}-\d{2}-\d{2})-events", 1))
+    play_day = F.to_date(from_epoch_millis("ts"))
+    return (p.select(F.year(file_day).alias("year"), F.month(file_day).alias("month"),
+                     (file_day > play_day).alias("late"),
+                     (F.trunc(file_day, "month") > F.trunc(play_day, "month")).alias("other_month"))
+            .groupBy("year", "month")
+            .agg(F.count(F.lit(1)).alias("plays"), F.count_if("late").alias("late_plays"),
+                 F.count_if("other_month").alias("from_earlier_month")))
+
+
+LATE_PLAYS_BY_MONTH_SQL = """
+WITH p AS (SELECT CAST(regexp_extract(log_file, '(\\d{4}-\\d{2}-\\d{2})-events', 1) AS DATE) AS fd,
+                  CAST(epoch_ms(ts) AS DATE) AS pd FROM listen_log WHERE page = 'NextSong')
+SELECT CAST(year(fd) AS INTEGER) AS year, CAST(month(fd) AS INTEGER) AS month, count(*) AS plays,
+       count_if(fd > pd) AS late_plays,
+       count_if(date_trunc('month', fd) > date_trunc('month', pd)) AS from_earlier_month
+FROM p GROUP BY ALL"""
