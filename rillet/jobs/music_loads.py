@@ -109,8 +109,10 @@ UNION ALL SELECT 'time', 'no_null_key', count_if(start_time IS NULL), count_if(s
 def songplays_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """Songplays written in year=/month= folders and read back; rows per folder."""
     catalog, log = _inputs(spark, source_dir)
-    paths = build_music_star(catalog, log, new_work_folder(spark, "music-star"))
-    back = spark.read.parquet(paths["songplays"])
+    fact = M.songplays_exact(log, M.songs_dim(catalog), M.artists_dim(catalog), with_period=True)
+    path = f"{new_work_folder(spark, 'songplays')}/songplays"
+    sinks.write_partitioned(fact, path, ["year", "month"])
+    back = spark.read.parquet(path)
     return back.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 
