@@ -320,7 +320,10 @@ def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Primary-key, foreign-key and NOT NULL violations of the star built from the raw data."""
     log, catalog = _log(spark, source_dir), _catalog(spark, source_dir)
     songs, artists = M.songs_dim(catalog), M.artists_dim(catalog)
-    fact = M.songplays_exact(log, songs, artists)
+    # The keys checked here do not involve songplay_id, so the fact is not numbered.
+    fact = (M.match_exact(M.plays(log).select(*M.PLAY_FACT_INPUT), songs, artists)
+            .select(M.user_id().alias("user_id"), "song_id", "artist_id",
+                    from_epoch_millis("ts").alias("start_time")))
     users = M.users_per_level(M.plays(log))
     times = M.time_dim(M.plays(log))
     parts = [

@@ -49,7 +49,11 @@ def build_music_star(catalog: DataFrame, log: DataFrame, out: str,
     songs, artists = M.songs_dim(catalog), M.artists_dim(catalog)
     play_rows = M.plays(log)
     paths = {name: f"{out}/{name}" for name in ("songs", "artists", "users", "time", "songplays")}
-    sinks.write_partitioned(songs, paths["songs"], list(song_partitions))
+    # A (year, artist) folder holds one artist's songs of a year, a small bounded group,
+    # so hashing on the keys over all tasks is safe and spreads the many folders.
+    tasks = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sinks.write_partitioned(songs, paths["songs"], list(song_partitions),
+                            num_partitions=tasks if "artist_id" in song_partitions else None)
     sinks.write_parquet(artists, paths["artists"])
     sinks.write_parquet(M.users_latest_level(play_rows), paths["users"])
     sinks.write_partitioned(M.time_dim(play_rows), paths["time"], ["year", "month"])

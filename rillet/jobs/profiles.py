@@ -7,6 +7,8 @@ names.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,7 +170,7 @@ AQI_INT_MEAN_BY_STATE_YEAR_SQL = """SELECT state_name, CAST(year(date_of_last_ch
 
 def sql_over_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """An analyst's SQL over a registered view: air rows per state and year."""
-    view = "air_rows_" + new_work_folder(spark, "view").rsplit("-", 1)[-1]
+    view = "air_rows_" + uuid.uuid4().hex[:12]
     _t(spark, source_dir, "air_samples").createOrReplaceTempView(view)
     return spark.sql(f"""
         SELECT state_name, year(to_date(date_local)) AS year, count(*) AS rows

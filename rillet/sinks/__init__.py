@@ -18,11 +18,17 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite",
-                      only_written_partitions: bool = False) -> str:
+                      only_written_partitions: bool = False,
+                      num_partitions: int | None = None) -> str:
     """Parquet split into ``key=value`` folders. Rows are first rebalanced on the
     partition keys (AQE splits a skewed key) so each folder gets a few large files.
-    ``only_written_partitions`` replaces just the partitions present in ``df``."""
-    writer = (df.hint("rebalance", *by).write.mode(mode).partitionBy(*by)
+    ``only_written_partitions`` replaces just the partitions present in ``df``.
+
+    ``num_partitions`` instead hash-partitions on the keys into that many tasks: for
+    layouts with very many folders whose groups are each small (for example songs by
+    year and artist), so folder creation is spread over all tasks."""
+    spread = df.repartition(num_partitions, *by) if num_partitions else df.hint("rebalance", *by)
+    writer = (spread.write.mode(mode).partitionBy(*by)
               .option("partitionOverwriteMode", "dynamic" if only_written_partitions else "static"))
     writer.parquet(path)
     return path
