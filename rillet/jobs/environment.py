@@ -241,6 +241,13 @@ SELECT OBJECTID AS objectid, FOD_ID AS fod_id, FPA_ID AS fpa_id, FIRE_YEAR AS fi
        FIRE_SIZE AS fire_size, FIRE_SIZE_CLASS AS fire_size_class
 FROM wf"""
 
+DROUGHTS_WITHOUT_IDS_SQL = "WITH " + _FACTS_SQL + """
+SELECT releaseDate AS release_date, NONE AS none, D0 AS d0, D1 AS d1, D2 AS d2, D3 AS d3, D4 AS d4,
+       validStart AS valid_start, validEnd AS valid_end FROM dr"""
+
+AIRQUALITY_WITHOUT_IDS_SQL = "WITH " + _FACTS_SQL + """
+SELECT city_name, aqi, date_of_last_change FROM aq"""
+
 ANNUAL_REPORT_SQL = "WITH " + _FACTS_SQL + """,
 a AS (SELECT abbr AS state, CAST(year(date_of_last_change) AS INTEGER) AS year,
              CAST(trunc(avg(aqi)) AS INTEGER) AS aqi FROM aq GROUP BY ALL),

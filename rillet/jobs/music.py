@@ -160,6 +160,13 @@ def songplays_title_artist_match(spark: SparkSession, source_dir: str) -> DataFr
     return M.songplays_title_artist(_log(spark, source_dir), M.songs_dim(catalog), M.artists_dim(catalog))
 
 
+SONGPLAYS_TITLE_ARTIST_WITHOUT_IDS_SQL = _EXACT_CTES + """
+SELECT epoch_ms(p.ts) AS start_time, try_cast(p.userId AS INTEGER) AS user_id, p.level, c.song_id,
+       c.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent,
+       CAST(year(epoch_ms(p.ts)) AS INTEGER) AS year, CAST(month(epoch_ms(p.ts)) AS INTEGER) AS month
+FROM plays p JOIN cat c ON p.song = c.title AND p.artist = c.artist_name"""
+
+
 def songplays_whole_seconds_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scheduled-load variant: whole-second matching against raw records, MD5 ids."""
     return M.songplays_whole_seconds(_log(spark, source_dir), _catalog(spark, source_dir))

@@ -278,6 +278,13 @@ def music_star_staged_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(paths["songplays"])
 
 
+STAGED_SONGPLAYS_WITHOUT_IDS_SQL = """
+SELECT DISTINCT to_timestamp(CAST(trunc(p.ts / 1000) AS BIGINT))::TIMESTAMP AS start_time,
+       try_cast(p.userId AS INTEGER) AS user_id, p.level, c.song_id, c.artist_id,
+       p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM listen_log p JOIN song_catalog c ON p.artist = c.artist_name WHERE p.page = 'NextSong'"""
+
+
 # ---------------------------------------------------------------- scheduled load
 
 HOURLY_CHECKS = [

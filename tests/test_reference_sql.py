@@ -111,3 +111,42 @@ def test_query_matches_reference_sql(spark, small_dir, query, sql):
     got = query(spark, small_dir)
     want = _duck(small_dir, sql)
     assert _same(_rows(got.collect()), _rows(want))
+
+
+WITHOUT_IDS = [
+    (music.songplays_title_artist_match, music.SONGPLAYS_TITLE_ARTIST_WITHOUT_IDS_SQL, ["songplay_id"]),
+    (music_loads.music_star_staged_build, music_loads.STAGED_SONGPLAYS_WITHOUT_IDS_SQL, ["songplay_id"]),
+    (environment.wildfires_table, environment.WILDFIRES_WITHOUT_IDS_SQL, ["state_county", "fips_id"]),
+    (environment.droughts_table, environment.DROUGHTS_WITHOUT_IDS_SQL, ["fips_id", "state_county"]),
+    (environment.airquality_table, environment.AIRQUALITY_WITHOUT_IDS_SQL, ["state_county"]),
+]
+
+
+@pytest.mark.parametrize("query,sql,ids", WITHOUT_IDS, ids=[q.__name__ for q, _, _ in WITHOUT_IDS])
+def test_query_matches_reference_sql_apart_from_ids(spark, small_dir, query, sql, ids):
+    got = query(spark, small_dir)
+    assert got.where(" OR ".join(f"{c} IS NULL" for c in ids)).count() == 0
+    if ids == ["songplay_id"]:
+        assert got.select("songplay_id").distinct().count() == got.count()
+    assert _same(_rows(got.drop(*ids).collect()), _rows(_duck(small_dir, sql)))
+
+
+def test_fact_ids_point_at_their_dimension_rows(spark, small_dir):
+    from pyspark.sql import functions as F
+    from rillet.plans import environment as E
+    src = environment.load_sources(spark, small_dir)
+    counties, fips = E.states_counties_dim(src.fires), E.fips_dim(src.fires, src.droughts)
+    fires = E.wildfires_table(src.fires, fips, counties)
+    c = counties.select(F.col("index").alias("ci"), F.col("state").alias("dim_state"),
+                        F.col("county").alias("dim_county"))
+    f = fips.select(F.col("index").alias("fi"), F.col("fips_name").alias("dim_fips_name"))
+    raw = src.fires.select(F.col("OBJECTID").alias("oid"), F.col("STATE").alias("raw_state"),
+                           F.col("COUNTY").alias("raw_county"), F.col("FIPS_NAME").alias("raw_fips_name"))
+    back = (fires.join(c, F.col("state_county") == F.col("ci"))
+            .join(f, F.col("fips_id") == F.col("fi"))
+            .join(raw, F.col("objectid") == F.col("oid")))
+    assert back.count() == fires.count()
+    wrong = back.where((F.col("dim_state") != F.col("raw_state"))
+                       | (F.col("dim_county") != F.col("raw_county"))
+                       | (F.col("dim_fips_name") != F.col("raw_fips_name")))
+    assert wrong.count() == 0
