@@ -16,7 +16,6 @@ from rillet.functions.util import as_col
 JULIAN_UNIX_EPOCH = 2440587.5
 
 
-
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 

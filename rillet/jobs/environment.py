@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rillet import sinks
 from rillet.operators import quality
 from rillet.plans import environment as E
 from rillet.session import new_work_folder
+from rillet.schemas import AIR_SAMPLES, STATE_CODES
 from rillet.sources.files import read_source_table
 
 WAREHOUSE_TABLES = ["states_abbrv", "states_counties", "fips", "wildfires", "droughts",
@@ -103,7 +105,6 @@ def clean_air_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _clean_air_sql() -> str:
-    from rillet.schemas import AIR_SAMPLES
     cols = []
     for f in AIR_SAMPLES.fields:
         if f.name == "method_code":
@@ -420,8 +421,6 @@ def catalog_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 def reset_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the warehouse namespace and tables, truncate them and drop them again;
     returns the tables seen after each step."""
-    from rillet.schemas import STATE_CODES  # the states lookup shape, plus its index
-    from pyspark.sql.types import LongType, StructField, StructType
     schema = StructType([StructField("index", LongType()), *STATE_CODES.fields])
     src = load_sources(spark, source_dir)
     root = new_work_folder(spark, "reset")

@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from rillet import sinks
 from rillet.functions.numbers import int_or_sentinel, truncate_to_int
@@ -18,7 +19,9 @@ from rillet.functions.text import clean_county, join_label, nan_to_null, row_gre
 from rillet.operators import cleaning, profiling
 from rillet.operators.keys import sequence_key
 from rillet.plans import environment as E
-from rillet.schemas import SOURCE_SCHEMAS
+from rillet.jobs.environment import (CLEAN_AIR_QUALITY_SQL, CLEAN_DROUGHTS_SQL,
+                                     CLEAN_TEMPERATURES_SQL, CLEAN_WILDFIRES_SQL)
+from rillet.schemas import FIRE_RECORDS, SOURCE_SCHEMAS
 from rillet.session import new_work_folder
 from rillet.sources.files import read_source_table
 
@@ -400,8 +403,6 @@ def environment_sample_extract(spark: SparkSession, source_dir: str,
     sinks.write_csv_quoted(fires, f"{out}/wildfires", quote_all=True, single_file=True)
     for name, df in (("airquality", air), ("droughts", droughts), ("temperatures", temps)):
         sinks.write_parquet(df, f"{out}/{name}")
-    from rillet.schemas import FIRE_RECORDS
-    from pyspark.sql.types import DateType, StructField, StructType
     fire_schema = StructType([*FIRE_RECORDS.fields, StructField("DISCOVERY_DATE_converted", DateType()),
                               StructField("CONT_DATE_converted", DateType())])
     written = {
@@ -457,8 +458,6 @@ def environment_clean_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _export_sql() -> str:
-    from rillet.jobs.environment import (CLEAN_AIR_QUALITY_SQL, CLEAN_DROUGHTS_SQL,
-                                         CLEAN_TEMPERATURES_SQL, CLEAN_WILDFIRES_SQL)
     parts = []
     for name, sql in (("wildfires", CLEAN_WILDFIRES_SQL), ("airquality", CLEAN_AIR_QUALITY_SQL),
                       ("droughts", CLEAN_DROUGHTS_SQL), ("temperatures", CLEAN_TEMPERATURES_SQL)):
