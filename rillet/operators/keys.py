@@ -30,9 +30,12 @@ def rank_within_groups(df: DataFrame, by: list[str], order: list, name: str = "r
     order_cols = [as_col(c) for c in order]
     named = set(by) | {c for c in order if isinstance(c, str)}
     tie_breakers = [F.col(c) for c in df.columns if c not in named]
-    sort_keys = [*(F.col(b).asc_nulls_first() for b in by), *order_cols, *tie_breakers]
-    parted = (df.repartitionByRange(num_partitions, *sort_keys) if num_partitions
-              else df.repartitionByRange(*sort_keys))
+    range_keys = [*(F.col(b).asc_nulls_first() for b in by), *order_cols]
+    sort_keys = [*range_keys, *tie_breakers]
+    # Slices are cut on the group and order keys only; rows tying on them share a slice
+    # and the tie-breakers order them inside it.
+    parted = (df.repartitionByRange(num_partitions, *range_keys) if num_partitions
+              else df.repartitionByRange(*range_keys))
     sliced = (parted.sortWithinPartitions(*sort_keys)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id())
