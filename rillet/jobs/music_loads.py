@@ -18,7 +18,8 @@ from rillet import sinks
 from rillet.functions.time import from_epoch_millis
 from rillet.jobs.music import SONGPLAYS_EXACT_MATCH_SQL
 from rillet.jobs.plays import stage_period
-from rillet.operators import dedupe, quality
+from rillet.operators import quality
+from rillet.operators.joins import has_at_most
 from rillet.plans import music as M
 from rillet.session import new_work_folder
 from rillet.sources.files import read_source_table
@@ -166,6 +167,19 @@ def _replace(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _insert_new_keys(spark: SparkSession, path: str, first_rows: DataFrame, key: list[str]) -> DataFrame:
+    """Insert-ignore by appending: the first row of each key not yet stored is appended,
+    stored rows never change. ``first_rows`` holds one row per key already."""
+    stored = _read_or_none(spark, path)
+    if stored is None:
+        sinks.write_parquet(first_rows, path)
+    else:
+        missing = first_rows.join(stored.select(*key).distinct(), key, "left_anti")
+        if not has_at_most(missing, 0):
+            sinks.write_parquet(missing.select(*stored.columns), path, mode="append")
+    return spark.read.parquet(path)
+
+
 def load_music_month(spark: SparkSession, catalog: DataFrame, log: DataFrame, run_month: dt.date,
                      out: str, strict: bool = False) -> DataFrame:
     """Load one month of the log into the star under ``out``; returns the check report.
@@ -178,19 +192,8 @@ def load_music_month(spark: SparkSession, catalog: DataFrame, log: DataFrame, ru
     sinks.write_parquet(staged, f"{out}/staging_events")
     staged = spark.read.parquet(f"{out}/staging_events")
 
-    fresh_songs = catalog.select(*M.SONG_COLUMNS, "file_path")
-    stored_songs = _read_or_none(spark, f"{out}/songs")
-    songs = (M.songs_dim(catalog) if stored_songs is None
-             else dedupe.insert_ignore(stored_songs, fresh_songs, ["song_id"], ["file_path"]))
-    songs = _replace(songs, f"{out}/songs")
-    fresh_artists = catalog.select("artist_id", F.col("artist_name").alias("name"),
-                                   F.col("artist_location").alias("location"),
-                                   F.col("artist_latitude").alias("latitude"),
-                                   F.col("artist_longitude").alias("longitude"), "file_path")
-    stored_artists = _read_or_none(spark, f"{out}/artists")
-    artists = (M.artists_dim(catalog) if stored_artists is None
-               else dedupe.insert_ignore(stored_artists, fresh_artists, ["artist_id"], ["file_path"]))
-    artists = _replace(artists, f"{out}/artists")
+    songs = _insert_new_keys(spark, f"{out}/songs", M.songs_dim(catalog), ["song_id"])
+    artists = _insert_new_keys(spark, f"{out}/artists", M.artists_dim(catalog), ["artist_id"])
 
     month_tag = run_month.year * 100 + run_month.month
     fact = M.songplays_exact(staged, songs, artists, start=0)
