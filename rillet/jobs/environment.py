@@ -79,7 +79,7 @@ def clean_wildfires(spark: SparkSession, source_dir: str) -> DataFrame:
     out = new_work_folder(spark, "clean-wildfires")
     cleaned = E.clean_wildfires(load_sources(spark, source_dir).fires)
     sinks.write_partitioned(cleaned, f"{out}/parquet", ["part_year", "part_month"])
-    sinks.write_json(cleaned, f"{out}/json", single_file=True)
+    sinks.write_json(cleaned, f"{out}/json")
     return spark.read.parquet(f"{out}/parquet").select(*cleaned.columns)
 
 

@@ -27,11 +27,10 @@ def _events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def play_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows with an artist, 11 columns, written as one CSV with a header and every field
-    quoted; returns the extract."""
+    """Rows with an artist, 11 columns, written as one CSV dataset (part files written in
+    parallel, each with a header and every field quoted); returns the extract."""
     extract = K.play_extract(_events(spark, source_dir))
-    sinks.write_csv_quoted(extract, new_work_folder(spark, "play-extract"), quote_all=True,
-                           single_file=True)
+    sinks.write_csv_quoted(extract, new_work_folder(spark, "play-extract"), quote_all=True)
     return extract
 
 
@@ -88,8 +87,7 @@ def play_lookup_tables_build(spark: SparkSession, source_dir: str) -> DataFrame:
     out = new_work_folder(spark, "play-tables")
     tag = out.rsplit("-", 1)[-1]
     extract = K.play_extract(_events(spark, source_dir), keep_order=True)
-    sinks.write_csv_quoted(extract.select(*K.EXTRACT_COLUMNS), f"{out}/extract", quote_all=True,
-                           single_file=True)
+    sinks.write_csv_quoted(extract.select(*K.EXTRACT_COLUMNS), f"{out}/extract", quote_all=True)
     sinks.write_keyed_table(K.session_items(extract), f"session_items_{tag}", f"{out}/session_items",
                             ["session_id", "item_in_session"], ["session_id", "item_in_session"],
                             KEYED_BUCKETS)

@@ -389,7 +389,8 @@ UNION ALL SELECT dt, 0.0, NULL, State FROM m"""
 def environment_sample_extract(spark: SparkSession, source_dir: str,
                                sample_fraction: float | None = None, seed: int = 42) -> DataFrame:
     """Load the four sources with declared schemas, decode fire dates, optionally sample,
-    and write working extracts: fires as one quoted CSV, the others as Parquet."""
+    and write working extracts: fires as one quoted CSV dataset (part files written in
+    parallel), the others as Parquet."""
     out = new_work_folder(spark, "extract")
     fires = E.decode_fire_dates(_t(spark, source_dir, "fire_records"))
     air = _t(spark, source_dir, "air_samples")
@@ -400,7 +401,7 @@ def environment_sample_extract(spark: SparkSession, source_dir: str,
         air = cleaning.sample_rows(air, sample_fraction, True, seed)
         droughts = cleaning.sample_rows(droughts, sample_fraction, True, seed)
         temps = cleaning.sample_rows(temps, sample_fraction, True, seed)
-    sinks.write_csv_quoted(fires, f"{out}/wildfires", quote_all=True, single_file=True)
+    sinks.write_csv_quoted(fires, f"{out}/wildfires", quote_all=True)
     for name, df in (("airquality", air), ("droughts", droughts), ("temperatures", temps)):
         sinks.write_parquet(df, f"{out}/{name}")
     fire_schema = StructType([*FIRE_RECORDS.fields, StructField("DISCOVERY_DATE_converted", DateType()),
@@ -427,7 +428,7 @@ UNION ALL SELECT 'temperatures', count(*) FROM state_temperatures WHERE Country
 
 
 def environment_clean_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profile, clean, impute and export the four sources as single JSON-lines files (and
+    """Profile, clean, impute and export the four sources as one JSON-lines dataset each (and
     Parquet partitioned by period); returns rows exported and duplicates per dataset."""
     out = new_work_folder(spark, "export")
     raw = {"wildfires": _t(spark, source_dir, "fire_records"),
@@ -448,7 +449,7 @@ def environment_clean_export(spark: SparkSession, source_dir: str) -> DataFrame:
     for name, df in cleaned.items():
         sinks.write_partitioned(df, f"{out}/parquet/{name}", ["part_year", "part_month"])
         stored = spark.read.parquet(f"{out}/parquet/{name}")
-        sinks.write_json(stored, f"{out}/json/{name}", single_file=True)
+        sinks.write_json(stored, f"{out}/json/{name}")
         exported = spark.read.schema(stored.schema).json(f"{out}/json/{name}")
         n = exported.agg(F.count(F.lit(1)).alias("rows")).withColumn("_one", F.lit(1))
         d = profiling.count_duplicates(stored).withColumn("_one", F.lit(1))
@@ -476,11 +477,11 @@ def duplicate_counts(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def json_export_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaned droughts written as JSON lines (null keys kept, one file) and read back with
+    """Cleaned droughts written as JSON lines (null keys kept) and read back with
     the same schema; returns rows read and rows whose NONE was filled with -1.0."""
     out = new_work_folder(spark, "json-export")
     cleaned = E.clean_droughts(_t(spark, source_dir, "drought_reports"))
-    sinks.write_json(cleaned, out, single_file=True)
+    sinks.write_json(cleaned, out)
     back = spark.read.schema(cleaned.schema).json(out)
     return back.agg(F.count(F.lit(1)).alias("rows"),
                     F.count_if(F.col("NONE") == -1.0).alias("none_filled"))

@@ -35,7 +35,8 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "over
 
 
 def write_json(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> str:
-    """JSON lines keeping NULL fields as null keys; one file on request."""
+    """JSON lines keeping NULL fields as null keys. ``single_file`` funnels every row
+    through one task; use it only for extracts known to be small."""
     out = df.coalesce(1) if single_file else df
     out.write.mode(mode).option("ignoreNullFields", "false").json(path)
     return path
@@ -43,7 +44,9 @@ def write_json(df: DataFrame, path: str, single_file: bool = False, mode: str =
 
 def write_csv_quoted(df: DataFrame, path: str, quote_all: bool = True, single_file: bool = False,
                      mode: str = "overwrite") -> str:
-    """CSV with a header; every field quoted (or only where needed), inner quotes doubled."""
+    """CSV with a header in every part file; every field quoted (or only where needed),
+    inner quotes doubled. ``single_file`` funnels every row through one task; use it only
+    for extracts known to be small."""
     out = df.coalesce(1) if single_file else df
     (out.write.mode(mode).option("header", "true").option("quoteAll", str(quote_all).lower())
      .option("quote", '"').option("escape", '"').csv(path))
