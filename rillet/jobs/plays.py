@@ -78,7 +78,8 @@ def keyed_session_table(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "session-items")
     name = "session_items_" + folder.rsplit("-", 1)[-1]
     table = K.session_items(K.play_extract(_events(spark, source_dir), keep_order=True))
-    sinks.write_keyed_table(table, name, folder, ["session_id"], ["item_in_session"], KEYED_BUCKETS)
+    sinks.write_keyed_table(table, name, folder, ["session_id"], ["session_id", "item_in_session"],
+                            KEYED_BUCKETS)
     return spark.table(name)
 
 
@@ -92,9 +93,10 @@ def play_lookup_tables_build(spark: SparkSession, source_dir: str) -> DataFrame:
                             ["session_id", "item_in_session"], ["session_id", "item_in_session"],
                             KEYED_BUCKETS)
     sinks.write_keyed_table(K.user_plays(extract), f"user_plays_{tag}", f"{out}/user_plays",
-                            ["user_id", "session_id"], ["item_in_session"], KEYED_BUCKETS)
+                            ["user_id", "session_id"], ["user_id", "session_id", "item_in_session"],
+                            KEYED_BUCKETS)
     sinks.write_keyed_table(K.users_played_song(extract), f"users_played_song_{tag}",
-                            f"{out}/users_played_song", ["song"], ["user_id"], KEYED_BUCKETS)
+                            f"{out}/users_played_song", ["song"], ["song", "user_id"], KEYED_BUCKETS)
     return spark.table(f"session_items_{tag}")
 
 

@@ -31,3 +31,21 @@ def test_partitioned_write_replaces_only_written_partitions(spark, scratch):
     sinks.write_partitioned(update, scratch, ["year", "month"], only_written_partitions=True)
     got = sorted((r["v"], r["month"]) for r in spark.read.parquet(scratch).collect())
     assert got == [(1, 10), (3, 11)]
+
+
+def test_keyed_table_lookup_reads_one_bucket(spark, scratch, capsys):
+    from rillet.plans import keyed_plays as K
+    df = spark.createDataFrame([(s, i, "a", "b", 1.0) for s in range(40) for i in range(3)],
+                               "session_id bigint, item_in_session bigint, artist string, song string, length double")
+    sinks.write_keyed_table(df, "keyed_lookup_test", scratch, ["session_id"], ["session_id", "item_in_session"], 8)
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    try:
+        lookup = K.session_item(spark.table("keyed_lookup_test"), 7, 2)
+        capsys.readouterr()
+        lookup.explain()
+        plan = capsys.readouterr().out
+        rows = lookup.collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+    assert "SelectedBucketsCount: 1 out of 8" in plan
+    assert [(r["session_id"], r["item_in_session"]) for r in rows] == [(7, 2)]
