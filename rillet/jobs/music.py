@@ -26,7 +26,7 @@ def _log(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source_table(spark, source_dir, "listen_log")
 
 
-# Shared SQL building blocks (DuckDB dialect) for the reference statements below.
+# Shared SQL building blocks (DuckDB dialect) for the SQL statements below.
 _SONGS_SQL = """
 songs AS (
   SELECT song_id, title, artist_id, year, duration FROM (
