@@ -147,6 +147,17 @@ def stage_json_auto_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def _auto_field_sql(field: str, type_name: str) -> str:
+    key = f"list_filter(json_keys(line), lambda k: lower(k) = '{field.lower()}')[1]"
+    value = f"json_extract_string(line, '$.\"' || {key} || '\"')"
+    return value if type_name == "string" else f"TRY_CAST({value} AS {type_name.upper()})"
+
+
+STAGE_JSON_AUTO_SQL = "SELECT " + ", ".join(
+    f"{_auto_field_sql(c, LOG_EVENT[c].dataType.simpleString())} AS {c}" for c in AUTO_STAGE_COLUMNS
+) + f" FROM log_lines WHERE {_GOOD_LINE_SQL}"
+
+
 def log_stage_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed events of all good lines are staged; every other line is quarantined with its
     file, line number and reason ('empty', 'malformed', 'bad_type'). Returns the quarantine."""

@@ -60,6 +60,7 @@ CASES = [
     (plays.song_listeners, plays.SONG_LISTENERS_SQL),
     (plays.keyed_session_table, plays.SESSION_ITEM_LOOKUP_SQL),
     (plays.stage_log_json_paths, plays.STAGE_LOG_JSON_PATHS_SQL),
+    (plays.stage_json_auto_query, plays.STAGE_JSON_AUTO_SQL),
     (plays.log_stage_with_quarantine, plays.LOG_STAGE_WITH_QUARANTINE_SQL),
     (plays.log_period_stage, plays.LOG_PERIOD_STAGE_SQL),
     (music_loads.music_month_load, music_loads.MUSIC_MONTH_LOAD_SQL),
