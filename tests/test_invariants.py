@@ -60,3 +60,19 @@ def test_hot_user_keeps_first_name_and_latest_level(spark):
     users = {r["user_id"]: r for r in M.users_latest_level(spark.createDataFrame(rows, LISTEN_LOG)).collect()}
     assert users[73]["first_name"] == "First" and users[73]["level"] == "paid"
     assert users[8]["first_name"] == "Cold"
+
+
+def test_warehouse_build_rerun_replaces_tables(spark, small_dir, scratch):
+    first = environment.build_environment(spark, small_dir, scratch)
+    report = sorted(map(tuple, first.report.collect()))
+    counts = {name: spark.read.parquet(path).count() for name, path in first.tables.items()}
+    second = environment.build_environment(spark, small_dir, scratch)
+    assert sorted(map(tuple, second.report.collect())) == report
+    assert {name: spark.read.parquet(path).count() for name, path in second.tables.items()} == counts
+    checks = {(r["table"], r["check"]): r for r in second.checks.collect()}
+    assert len(checks) == 12
+    # Each check counts its own table.
+    for name in first.tables:
+        if name != "states_abbrv" and (name, "not_empty") in checks:
+            assert checks[(name, "not_empty")]["observed"] == counts[name]
+    assert checks[("states_abbrv", "row_count")]["passed"] is True
