@@ -408,7 +408,7 @@ def catalog_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     the catalog the tables are registered in."""
     result = build_environment(spark, source_dir, new_work_folder(spark, "environment"))
     namespace = "warehouse_" + result.root.rstrip("/").rsplit("-", 1)[-1]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{result.root}/catalog'")
     for name in WAREHOUSE_TABLES:
         spark.catalog.createTable(f"{namespace}.{name}", path=result.tables[name], source="parquet")
     rows = []

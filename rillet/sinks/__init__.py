@@ -88,7 +88,7 @@ def reset_tables(spark: SparkSession, namespace: str, tables: dict[str, StructTy
             spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
         spark.sql(f"DROP DATABASE IF EXISTS `{namespace}`")
         return []
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location.rstrip('/')}'")
     for name, schema in tables.items():
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({cols}) USING parquet "
