@@ -264,6 +264,15 @@ ORDER BY state, year"""
 
 # ---------------------------------------------------------------- the warehouse build
 
+# Staged tables whose month folders hold a bounded number of rows (one per state and
+# month), so hashing the folders over all tasks cannot create a hot task.
+BOUNDED_MONTHS = {"stage_temperatures"}
+
+
+def _spread_months(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass
 class BuildResult:
     root: str
@@ -304,7 +313,8 @@ def build_environment(spark: SparkSession, source_dir: str, out: str,
     paths = {}
     for name, df in staged.items():
         paths[name] = f"{out}/{name}"
-        sinks.write_partitioned(df, paths[name], ["part_year", "part_month"])
+        sinks.write_partitioned(df, paths[name], ["part_year", "part_month"],
+                                num_partitions=_spread_months(spark) if name in BOUNDED_MONTHS else None)
         staged[name] = spark.read.parquet(paths[name])
 
     states = _rewrite(E.states_abbrv(src.states), f"{out}/states_abbrv")

@@ -447,7 +447,10 @@ def environment_clean_export(spark: SparkSession, source_dir: str) -> DataFrame:
                "temperatures": E.clean_temperatures(raw["temperatures"], impute=True, gap_fill=False)}
     result = None
     for name, df in cleaned.items():
-        sinks.write_partitioned(df, f"{out}/parquet/{name}", ["part_year", "part_month"])
+        bounded = name == "temperatures"  # one row per state and month
+        sinks.write_partitioned(df, f"{out}/parquet/{name}", ["part_year", "part_month"],
+                                num_partitions=int(spark.conf.get("spark.sql.shuffle.partitions"))
+                                if bounded else None)
         stored = spark.read.parquet(f"{out}/parquet/{name}")
         sinks.write_json(stored, f"{out}/json/{name}")
         exported = spark.read.schema(stored.schema).json(f"{out}/json/{name}")
