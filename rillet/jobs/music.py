@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rillet.functions.time import from_epoch_millis, from_epoch_whole_seconds
 from rillet.operators import dedupe, profiling, quality
 from rillet.operators.joins import side_by_side
+from rillet.operators.keys import rank_within_groups
 from rillet.plans import music as M
 from rillet.sources.files import read_source_table
 
@@ -371,3 +372,30 @@ SELECT CAST(year(fd) AS INTEGER) AS year, CAST(month(fd) AS INTEGER) AS month, c
        count_if(fd > pd) AS late_plays,
        count_if(date_trunc('month', fd) > date_trunc('month', pd)) AS from_earlier_month
 FROM p GROUP BY ALL"""
+
+
+def user_level_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change of a user's level between consecutive plays (in play order), with the
+    time of the play that shows the new level: the history behind the latest-level merge.
+
+    Plays are numbered within each user by range slices (a user with a large share of
+    all plays is spread over many tasks), and each play is joined to the previous one by
+    (user, number - 1) instead of a per-user window."""
+    p = (M.plays(_log(spark, source_dir))
+         .select(M.user_id().alias("user_id"), *M.PLAY_ORDER, "level")
+         .where(F.col("user_id").isNotNull()))
+    ranked = rank_within_groups(p, ["user_id"], M.PLAY_ORDER, name="n")
+    prev = ranked.select("user_id", (F.col("n") + 1).alias("n"), F.col("level").alias("from_level"))
+    return (ranked.join(prev, ["user_id", "n"], "inner")
+            .where(~F.col("level").eqNullSafe(F.col("from_level")))
+            .select("user_id", from_epoch_millis("ts").alias("changed_at"), "from_level",
+                    F.col("level").alias("to_level")))
+
+
+USER_LEVEL_CHANGES_SQL = """
+WITH p AS (SELECT try_cast(userId AS INTEGER) AS user_id, ts, sessionId, itemInSession, log_file, level
+           FROM listen_log WHERE page = 'NextSong' AND try_cast(userId AS INTEGER) IS NOT NULL),
+r AS (SELECT *, row_number() OVER w AS n, lag(level) OVER w AS from_level FROM p
+      WINDOW w AS (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession, log_file, level NULLS FIRST))
+SELECT user_id, epoch_ms(ts) AS changed_at, from_level, level AS to_level FROM r
+WHERE n > 1 AND from_level IS DISTINCT FROM level"""

@@ -26,6 +26,8 @@ CASES = [
     (music.upsert_user_levels, music.UPSERT_USER_LEVELS_SQL),
     (music.insert_ignore_songs, music.INSERT_IGNORE_SONGS_SQL),
     (music.check_no_null_keys, music.CHECK_NO_NULL_KEYS_SQL),
+    (music.late_plays_by_month, music.LATE_PLAYS_BY_MONTH_SQL),
+    (music.user_level_changes, music.USER_LEVEL_CHANGES_SQL),
     (environment.clean_droughts, environment.CLEAN_DROUGHTS_SQL),
     (environment.clean_temperatures, environment.CLEAN_TEMPERATURES_SQL),
     (environment.temperatures_table, environment.TEMPERATURES_TABLE_SQL),
