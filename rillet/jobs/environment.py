@@ -43,32 +43,14 @@ def load_sources(spark: SparkSession, source_dir: str) -> Sources:
                    read("state_temperatures"), read("state_codes"))
 
 
-@dataclass
-class Warehouse:
-    states_abbrv: DataFrame | None
-    states_counties: DataFrame
-    fips: DataFrame
-    wildfires: DataFrame
-    droughts: DataFrame
-    airquality: DataFrame
-    temperatures: DataFrame
-    annual_reports: DataFrame
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in WAREHOUSE_TABLES}
-
-
-def model_warehouse(src: Sources) -> Warehouse:
-    """The warehouse tables the annual report needs, as plans over the sources (nothing
-    written; the state lookup with its index is built by ``build_environment``)."""
+def report_from_sources(src: Sources) -> DataFrame:
+    """The annual report as one plan over the sources (dimensions and facts included)."""
     counties = E.states_counties_dim(src.fires)
     fips = E.fips_dim(src.fires, src.droughts)
-    wildfires = E.wildfires_table(src.fires, fips, counties)
-    droughts = E.droughts_table(src.droughts, fips, counties)
-    airquality = E.airquality_table(src.air, src.states, counties)
-    temperatures = E.temperatures_table(src.temps)
-    report = E.annual_report(airquality, temperatures, wildfires, droughts, counties, src.states)
-    return Warehouse(None, counties, fips, wildfires, droughts, airquality, temperatures, report)
+    return E.annual_report(E.airquality_table(src.air, src.states, counties),
+                           E.temperatures_table(src.temps),
+                           E.wildfires_table(src.fires, fips, counties),
+                           E.droughts_table(src.droughts, fips, counties), counties, src.states)
 
 
 # ---------------------------------------------------------------- cleaned sources
@@ -201,7 +183,7 @@ SELECT dt, h.State AS state, coalesce(t, mt) AS average_temperature FROM h JOIN
 
 def annual_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per state and year: mean AQI, mean temperature, fire count and drought index."""
-    return model_warehouse(load_sources(spark, source_dir)).annual_reports
+    return report_from_sources(load_sources(spark, source_dir))
 
 
 # Dimensions of the SQL statements: a county id is the (state, county) pair itself and a
