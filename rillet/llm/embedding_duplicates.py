@@ -38,6 +38,19 @@ def _matrix(column) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _unit_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scale every vector to length 1 (by its largest value first, so that no square is lost)."""
+    for batch in batches:
+        if batch.num_rows:
+            vectors = batch.column("vector")
+            values, sizes = vectors.flatten().to_numpy(zero_copy_only=False), vectors.value_lengths().to_numpy()
+            offsets = np.concatenate([[0], np.cumsum(sizes)])
+            values = values / np.repeat(np.maximum.reduceat(np.abs(values), offsets[:-1]), sizes)
+            values /= np.repeat(np.sqrt(np.add.reduceat(values * values, offsets[:-1])), sizes)
+            scaled = pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(values))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], scaled], names=batch.schema.names)
+
+
 def choose_pivots(vectors: DataFrame, count: int, total: int) -> np.ndarray:
     """At most ``count`` unit vectors from a sample of about ``4 * count`` rows, thinned."""
     draw = F.pmod(F.xxhash64(F.lit(7), "vector"), F.lit(1_000_000_000))
@@ -113,15 +126,11 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.coalesce(usable, F.lit(False)).alias("usable"),
                              F.xxhash64("embedding").alias("same_a"), F.xxhash64(F.lit(1), "embedding").alias("same_b"),
                              "embedding")
-    # Scaling by the largest value first keeps the norm finite and above zero.
-    largest = F.array_max(F.transform(raw, F.abs))
-    scaled = F.transform(raw, lambda x: x / largest)
-    norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    unit = (rows.where("usable").select("vec_id", "same_a", "same_b", "embedding")
-            .groupBy("same_a", "same_b").agg(F.min(F.struct("vec_id", "embedding")).alias("first"), F.count("*").alias("copies"))
-            .select("same_a", "same_b", F.col("first.vec_id").alias("id"), "copies", F.col("first.embedding").alias("embedding"))
-            .withColumn("scaled", scaled).withColumn("vector", F.transform("scaled", lambda x: x / norm))
-            .select("same_a", "same_b", "id", "copies", "vector").checkpoint())
+    unit = (rows.where("usable").groupBy("same_a", "same_b")
+            .agg(F.min(F.struct("vec_id", "embedding")).alias("first"), F.count("*").alias("copies"))
+            .select("same_a", "same_b", F.col("first.vec_id").alias("id"), "copies",
+                    F.col("first.embedding").cast("array<double>").alias("vector"))
+            .mapInArrow(_unit_length, "same_a long, same_b long, id long, copies long, vector array<double>").checkpoint())
 
     found = None
     for size, total in sorted((r[0], r[1]) for r in unit.groupBy(F.size("vector")).count().collect()):

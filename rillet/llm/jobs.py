@@ -10,44 +10,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillet.llm import (embedding_duplicates, fingerprints, language, line_templates, mixing, near_duplicates, packing,
                         token_files)
-from rillet.sources import read_source_table
+
+
+def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A Parquet table of the source folder."""
+    return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
-    return language.predict_languages(read_source_table(spark, source_dir, "documents"))
+    return language.predict_languages(read_table(spark, source_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words a mix of 1.5 times the corpus takes of each document."""
-    return mixing.mix_sources(read_source_table(spark, source_dir, "documents"))
+    return mixing.mix_sources(read_table(spark, source_dir, "documents"))
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their word shingles."""
-    return near_duplicates.near_duplicates(read_source_table(spark, source_dir, "documents"))
+    return near_duplicates.near_duplicates(read_table(spark, source_dir, "documents"))
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 ids."""
-    return packing.packing_plan(read_source_table(spark, source_dir, "documents"))
+    return packing.packing_plan(read_table(spark, source_dir, "documents"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.9."""
-    return embedding_duplicates.near_vectors(read_source_table(spark, source_dir, "embeddings"))
+    return embedding_duplicates.near_vectors(read_table(spark, source_dir, "embeddings"))
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are."""
-    return fingerprints.compare_with_edits(read_source_table(spark, source_dir, "documents"))
+    return fingerprints.compare_with_edits(read_table(spark, source_dir, "documents"))
 
 
 def documents_without_recurring_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its text after boilerplate lines were dropped."""
-    return line_templates.drop_recurring_lines(read_source_table(spark, source_dir, "documents"))
+    return line_templates.drop_recurring_lines(read_table(spark, source_dir, "documents"))
 
 
 def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the corpus as token files and read each document's place back from them."""
-    return token_files.token_offsets(read_source_table(spark, source_dir, "documents"))
+    return token_files.token_offsets(read_table(spark, source_dir, "documents"))
