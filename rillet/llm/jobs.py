@@ -7,9 +7,10 @@ Tokenizer files come from the folder named by TOKENIZER_DIR.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.llm import (embedding_duplicates, fingerprints, language, line_templates, mixing, near_duplicates, packing,
-                        token_files)
+                        substring_index, token_files, transform_merge)
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -42,6 +43,12 @@ def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame
     return embedding_duplicates.near_vectors(read_table(spark, source_dir, "embeddings"))
 
 
+def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one has."""
+    cleaned = substring_index.remove_repeated_passages(read_table(spark, source_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are."""
     return fingerprints.compare_with_edits(read_table(spark, source_dir, "documents"))
@@ -52,6 +59,12 @@ def documents_without_recurring_lines(spark: SparkSession, source_dir: str) -> D
     return line_templates.drop_recurring_lines(read_table(spark, source_dir, "documents"))
 
 
+def documents_without_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occurred before."""
+    cleaned = transform_merge.remove_repeated_strings(read_table(spark, source_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the corpus as token files and read each document's place back from them."""
     return token_files.token_offsets(read_table(spark, source_dir, "documents"))

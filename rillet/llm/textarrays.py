@@ -148,3 +148,12 @@ def gap_free_ends(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     last = data[ends - 1] if len(ends) else data[:0]
     wide_space = (last >= 0x80) & ((two == 0xC2) | ((three >= 0xE1) & (three <= 0xE3)))
     return ends[~wide_space]
+
+
+def range_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range ``starts[i] .. ends[i]`` of symbols; ranges may overlap."""
+    values = _BYTE_VALUE[symbols] if symbols.dtype == np.uint8 else symbols
+    power, inverse = _powers_to(len(symbols))
+    sums = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(values * power[:len(symbols)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
