@@ -93,6 +93,8 @@ def _cut(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.Rec
         row = np.repeat(np.arange(block.num_rows), chosen.value_lengths().to_numpy())
         names = ("anchor", "stretch", "start", "windows", "split")
         anchor, stretch, start, count, split = (chosen.flatten().field(n).to_numpy(zero_copy_only=False) for n in names)
+        fits = start + count + windows.length - 1 <= np.diff(offsets)[row]  # else of another text with this id and tie
+        row, anchor, stretch, start, count, split = (x[fits] for x in (row, anchor, stretch, start, count, split))
         doc = block.column("doc").to_numpy()[row]
         parts = np.where(split, count, 1)
         entry = np.repeat(np.arange(len(row)), parts)
@@ -146,9 +148,12 @@ def first_in_groups(group: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tu
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``doc, tie, text``: rows without an id come last; ``tie`` tells texts under one id apart."""
+    """``doc, tie, text``: rows without an id come last; ``tie`` tells texts under one id apart.
+
+    The tie is small, because it travels with every stretch.
+    """
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
-                       F.xxhash64("text").alias("tie"), "text")
+                       F.pmod(F.xxhash64("text"), F.lit(65521)).alias("tie"), "text")
 
 
 def with_repeated_spans(docs: DataFrame, windows: Windows, index: Index, within_document: bool) -> DataFrame:
@@ -161,12 +166,12 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, index: Index, within_
     checkpoint_root(docs.sparkSession)
     texts = numbered(docs)
     found = texts.mapInArrow(lambda b: _stretches(b, windows), _STRETCH)
-    distinct = (found.groupBy("anchor", "stretch")
-                .agg(F.min(F.struct("doc", "start", "tie")).alias("first"), F.max("windows").alias("windows"),
-                     F.count("*").alias("times")))
-    anchors = (distinct.groupBy("anchor").agg(F.count("*").alias("texts"), F.sum("times").alias("times"))
-               .where("times > 1").select("anchor", "texts"))
-    repeated = distinct.drop("times").join(anchors, "anchor").checkpoint()
+    # Most anchors occur once: count them alone before whole rows move on. Both uses of
+    # ``again``, and both of ``texts``, read the same columns, so each is shuffled once.
+    again = found.join(found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"), "anchor")
+    distinct = (again.groupBy("anchor", "stretch")
+                .agg(F.min(F.struct("doc", "start", "tie")).alias("first"), F.max("windows").alias("windows")))
+    repeated = distinct.join(distinct.groupBy("anchor").agg(F.count("*").alias("texts")), "anchor")
 
     alone = repeated.where("texts = 1").select(
         "anchor", "stretch", F.lit(0).cast("long").alias("at"), F.col("windows").alias("count"),
@@ -174,17 +179,17 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, index: Index, within_
     chosen = (repeated.where("texts > 1").groupBy(F.col("first.doc").alias("doc"), F.col("first.tie").alias("tie"))
               .agg(F.collect_list(F.struct("anchor", "stretch", F.col("first.start").alias("start"), "windows",
                                            (F.col("texts") > MOST_TEXTS).alias("split"))).alias("chosen")))
-    pieces = (texts.join(chosen, ["doc", "tie"]).dropDuplicates(["doc", "tie"]).select("doc", "text", "chosen")
+    pieces = (texts.join(chosen, ["doc", "tie"]).select("doc", "text", "chosen")
               .mapInArrow(lambda b: _cut(b, windows), "route long, anchor long, stretch long, at long, doc long, start long, symbols binary"))
     shared = (pieces.repartition("route").sortWithinPartitions("route")
               .mapInArrow(lambda b: _resolve(b, windows, index),
                           "anchor long, stretch long, at long, count long, first_doc long, first_start long"))
-    firsts = alone.unionByName(shared).checkpoint()
+    firsts = alone.unionByName(shared)
 
     earlier = F.col("first_doc") < F.col("doc")
     if within_document:
         earlier = earlier | ((F.col("first_doc") == F.col("doc")) & (F.col("first_start") < F.col("start")))
-    spans = (found.select("doc", "tie", "anchor", "stretch", "start").join(firsts, ["anchor", "stretch"]).where(earlier)
+    spans = (again.join(firsts, ["anchor", "stretch"]).where(earlier & (F.col("at") < F.col("windows")))
              .groupBy("doc", "tie").agg(F.collect_list(F.struct(
                  (F.col("start") + F.col("at")).alias("start"),
                  (F.col("start") + F.col("at") + F.col("count") + (windows.length - 1)).alias("end"))).alias("spans")))
@@ -194,9 +199,9 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, index: Index, within_
 def covered(spans: pa.Array, offsets: np.ndarray) -> np.ndarray:
     """Which symbols of a block lie in a span of their text."""
     sizes = pa.compute.fill_null(pa.compute.list_value_length(spans), 0).to_numpy()
-    base = np.repeat(offsets[:-1], sizes)
+    base, end = np.repeat(offsets[:-1], sizes), np.repeat(offsets[1:], sizes)
     flat = spans.flatten()
     depth = np.zeros(int(offsets[-1]) + 1, np.int32)
-    np.add.at(depth, base + flat.field("start").to_numpy(), 1)
-    np.add.at(depth, base + flat.field("end").to_numpy(), -1)
+    np.add.at(depth, np.minimum(base + flat.field("start").to_numpy(), end), 1)
+    np.add.at(depth, np.minimum(base + flat.field("end").to_numpy(), end), -1)
     return np.cumsum(depth[:-1]) > 0
