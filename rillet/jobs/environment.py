@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from rillet import sinks
 from rillet.operators import quality
+from rillet.operators.cleaning import sample_per_group
 from rillet.plans import environment as E
 from rillet.session import new_work_folder
 from rillet.schemas import AIR_SAMPLES, STATE_CODES
@@ -283,9 +284,10 @@ def build_environment(spark: SparkSession, source_dir: str, out: str,
     if sample_fraction is not None:
         if seed is None:
             raise ValueError("sampling needs a seed")
-        fires = fires.sample(False, sample_fraction, seed)
+        fires = sample_per_group(fires, ["STATE", "COUNTY"], sample_fraction, seed)
         src = Sources(fires, src.air.sample(True, sample_fraction, seed),
-                      src.droughts.sample(True, sample_fraction, seed), src.temps, src.states)
+                      src.droughts.sample(True, sample_fraction, seed),
+                      src.temps.sample(True, sample_fraction, seed), src.states)
     staged = {
         "stage_wildfires": E.clean_wildfires(src.fires),
         "stage_airquality": E.clean_air_quality(src.air),
@@ -305,7 +307,7 @@ def build_environment(spark: SparkSession, source_dir: str, out: str,
     wildfires = _rewrite(E.wildfires_table(src.fires, fips, counties), f"{out}/wildfires")
     droughts = _rewrite(E.droughts_table(src.droughts, fips, counties), f"{out}/droughts")
     airquality = _rewrite(E.airquality_table(src.air, src.states, counties), f"{out}/airquality")
-    temperatures = _rewrite(E.temperatures_table(src.temps), f"{out}/temperatures")
+    temperatures = _rewrite(E.temperatures_table(src.temps, impute=impute, gap_fill=gap_fill), f"{out}/temperatures")
     report = _rewrite(E.annual_report(airquality, temperatures, wildfires, droughts, counties,
                                       src.states), f"{out}/annual_reports").orderBy("state", "year")
     tables = {"states_abbrv": states, "states_counties": counties, "fips": fips,
@@ -405,8 +407,13 @@ def catalog_columns(spark: SparkSession, source_dir: str) -> DataFrame:
         spark.catalog.createTable(f"{namespace}.{name}", path=result.tables[name], source="parquet")
     rows = []
     for t in spark.catalog.listTables(namespace):
+        if t.isTemporary:  # views of the session are listed as well
+            continue
         for i, c in enumerate(spark.catalog.listColumns(f"{namespace}.{t.name}")):
             rows.append((t.name, c.name, c.dataType, i))
+    for name in WAREHOUSE_TABLES:  # the tables' files are the build's and stay
+        spark.sql(f"DROP TABLE `{namespace}`.`{name}`")
+    spark.sql(f"DROP DATABASE `{namespace}`")
     return spark.createDataFrame(rows, "table string, column string, data_type string, position int")
 
 

@@ -19,7 +19,6 @@ from rillet.functions.time import from_epoch_millis
 from rillet.jobs.music import SONGPLAYS_EXACT_MATCH_SQL
 from rillet.jobs.plays import stage_period
 from rillet.operators import quality
-from rillet.operators.joins import has_at_most
 from rillet.plans import music as M
 from rillet.session import new_work_folder
 from rillet.sources.files import read_source_table
@@ -31,9 +30,12 @@ def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if it was never written. A damaged table is an error."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -146,27 +148,16 @@ def _user_state(play_rows: DataFrame) -> DataFrame:
                     *[f"f.{c}" for c in _FIRST], *[f"l.{c}" for c in _LAST]))
 
 
-def merge_users(stored: DataFrame | None, play_rows: DataFrame) -> DataFrame:
-    """Users after adding new plays: name and gender of the earliest play ever loaded,
-    level of the latest. Min / max merges are idempotent, so reloading a month changes
-    nothing and loading an older month never restores an older level."""
-    new = _user_state(play_rows)
-    both = new if stored is None else stored.select(*USER_STATE_COLUMNS).unionByName(new)
+def merge_users(months: DataFrame) -> DataFrame:
+    """Users from the first and last plays of every loaded month: name and gender of the
+    earliest play ever loaded, level of the latest, in whatever order months arrive."""
     first = F.min(F.struct(*_FIRST, "first_name", "last_name", "gender"))
     last = F.max(F.struct(*_LAST, "level"))
-    return (both.groupBy("user_id").agg(first.alias("f"), last.alias("l"))
+    return (months.groupBy("user_id").agg(first.alias("f"), last.alias("l"))
             .select("user_id", "f.first_name", "f.last_name", "f.gender", "l.level",
                     *[f"f.{c}" for c in _FIRST], *[f"l.{c}" for c in _LAST]))
 
 
-def _replace(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df``, which may have been computed from it:
-    the new rows are checkpointed first, so the write no longer reads the old files."""
-    fixed = df.checkpoint(eager=True)
-    sinks.write_parquet(fixed, path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _insert_new_keys(spark: SparkSession, path: str, first_rows: DataFrame, key: list[str]) -> DataFrame:
     """Insert-ignore by appending: the first row of each key not yet stored is appended,
     stored rows never change. ``first_rows`` holds one row per key already."""
@@ -175,8 +166,7 @@ def _insert_new_keys(spark: SparkSession, path: str, first_rows: DataFrame, key:
         sinks.write_parquet(first_rows, path)
     else:
         missing = first_rows.join(stored.select(*key).distinct(), key, "left_anti")
-        if not has_at_most(missing, 0):
-            sinks.write_parquet(missing.select(*stored.columns), path, mode="append")
+        sinks.write_parquet(missing.select(*stored.columns), path, mode="append")
     return spark.read.parquet(path)
 
 
@@ -186,7 +176,9 @@ def load_music_month(spark: SparkSession, catalog: DataFrame, log: DataFrame, ru
 
     Stages only the month's files, replaces only that month's songplays partition
     (``log_year``/``log_month`` of the files, so late rows stay with their file),
-    merges users and insert-ignores songs and artists. Rerunning a month changes nothing.
+    and insert-ignores songs and artists. Each month's first and last play per user is a
+    partition of ``user_months``; users are derived from all of them, so a users table lost
+    in a failed write is whole again after the next load. Rerunning a month changes nothing.
     """
     staged = stage_period(log, run_month)
     sinks.write_parquet(staged, f"{out}/staging_events")
@@ -198,13 +190,18 @@ def load_music_month(spark: SparkSession, catalog: DataFrame, log: DataFrame, ru
     month_tag = run_month.year * 100 + run_month.month
     fact = M.songplays_exact(staged, songs, artists, start=0)
     fact = fact.withColumns({
-        "songplay_id": F.lit(month_tag).cast("long") * F.lit(1 << 32) + F.col("songplay_id"),
+        "songplay_id": F.lit(month_tag).cast("long") * F.lit(1 << 44) + F.col("songplay_id"),
         "log_year": F.lit(run_month.year), "log_month": F.lit(run_month.month)})
     sinks.write_partitioned(fact, f"{out}/songplays", ["log_year", "log_month"],
                             only_written_partitions=True)
 
-    users = _replace(merge_users(_read_or_none(spark, f"{out}/users"), M.plays(staged)), f"{out}/users")
-    tables = {"songplays": spark.read.parquet(f"{out}/songplays"), "users": users,
+    state = _user_state(M.plays(staged)).withColumns(
+        {"log_year": F.lit(run_month.year), "log_month": F.lit(run_month.month)})
+    sinks.write_partitioned(state, f"{out}/user_months", ["log_year", "log_month"], only_written_partitions=True)
+    sinks.write_parquet(merge_users(spark.read.parquet(f"{out}/user_months")), f"{out}/users")
+
+    month = (F.col("log_year") == run_month.year) & (F.col("log_month") == run_month.month)
+    tables = {"songplays": spark.read.parquet(f"{out}/songplays").where(month), "users": spark.read.parquet(f"{out}/users"),
               "songs": songs, "artists": artists}
     checks = [quality.not_empty("songplays"), quality.no_nulls("songplays", "songplay_id"),
               quality.not_empty("users"), quality.no_nulls("users", "user_id"),

@@ -19,8 +19,6 @@ from rillet.session import new_work_folder
 from rillet.sources.files import read_source_table
 from rillet.sources.staging import stage_json_auto, stage_json_paths, stage_with_quarantine
 
-KEYED_BUCKETS = 16
-
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source_table(spark, source_dir, "daily_events")
@@ -78,8 +76,7 @@ def keyed_session_table(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "session-items")
     name = "session_items_" + folder.rsplit("-", 1)[-1]
     table = K.session_items(K.play_extract(_events(spark, source_dir), keep_order=True))
-    sinks.write_keyed_table(table, name, folder, ["session_id"], ["session_id", "item_in_session"],
-                            KEYED_BUCKETS)
+    sinks.write_keyed_table(table, name, folder, ["session_id"], ["session_id", "item_in_session"])
     return spark.table(name)
 
 
@@ -90,13 +87,11 @@ def play_lookup_tables_build(spark: SparkSession, source_dir: str) -> DataFrame:
     extract = K.play_extract(_events(spark, source_dir), keep_order=True)
     sinks.write_csv_quoted(extract.select(*K.EXTRACT_COLUMNS), f"{out}/extract", quote_all=True)
     sinks.write_keyed_table(K.session_items(extract), f"session_items_{tag}", f"{out}/session_items",
-                            ["session_id", "item_in_session"], ["session_id", "item_in_session"],
-                            KEYED_BUCKETS)
+                            ["session_id", "item_in_session"], ["session_id", "item_in_session"])
     sinks.write_keyed_table(K.user_plays(extract), f"user_plays_{tag}", f"{out}/user_plays",
-                            ["user_id", "session_id"], ["user_id", "session_id", "item_in_session"],
-                            KEYED_BUCKETS)
+                            ["user_id", "session_id"], ["user_id", "session_id", "item_in_session"])
     sinks.write_keyed_table(K.users_played_song(extract), f"users_played_song_{tag}",
-                            f"{out}/users_played_song", ["song"], ["song", "user_id"], KEYED_BUCKETS)
+                            f"{out}/users_played_song", ["song"], ["song", "user_id"])
     return spark.table(f"session_items_{tag}")
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.text import all_of, nan_to_null, non_blank
 from rillet.functions.util import as_col
+from rillet.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, has_at_most
 from rillet.operators.keys import rank_within_groups
 
 
@@ -33,7 +34,7 @@ def conform(df: DataFrame, schema, strict: bool = False) -> DataFrame:
         if dict(df.dtypes).get(field.name) == "string" and target != "string":
             c = F.when(F.trim(c) == F.lit(""), F.lit(None)).otherwise(c)
             if target in ("int", "bigint", "smallint", "tinyint"):
-                c = c.cast("double") if strict else c.try_cast("double")
+                c = c.cast("decimal(38,6)") if strict else c.try_cast("decimal(38,6)")
         out.append((c.cast(target) if strict else c.try_cast(target)).alias(field.name))
     return df.select(*out)
 
@@ -102,17 +103,25 @@ def sample_per_group(df: DataFrame, by: list[str], fraction: float, seed: int) -
     """Exactly round-half-even(fraction * n) distinct rows of each group, chosen by a seeded
     hash, without replacement; rows with a NULL group key are dropped.
 
-    Groups are ranked by range partitioning, so a group holding a third of the table is
-    spread over many tasks rather than sorted in one.
+    Only group keys and draws are ranked, over ranges, so a group holding a third of the
+    table is not sorted in one task. Each group's last draw then filters the rows. Rows equal
+    in every column tie there, and as many of them stay as the sample needs.
     """
     keep = all_of([F.col(b).isNotNull() for b in by])
     base = df.where(keep)
     draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    ranked = rank_within_groups(base.withColumn("_draw", draw), by, ["_draw"], name="_rank")
-    sizes = per_group_sample_size(base, by, fraction).select(*by, "sample_rows")
-    return (ranked.join(sizes, by, "inner")
-            .where(F.col("_rank") <= F.col("sample_rows"))
-            .select(*df.columns))
+    drawn = base.withColumn("_draw", draw)
+    ranked = rank_within_groups(drawn.select(*by, "_draw"), by, ["_draw"], name="_rank")
+    sizes = per_group_sample_size(base, by, fraction).where("sample_rows > 0").select(*by, "sample_rows")
+    chosen = ranked.join(sizes, by).where(F.col("_rank") <= F.col("sample_rows"))
+    last = chosen.groupBy(*by).agg(F.max(F.struct("_draw")).alias("_last")).select(*by, F.col("_last._draw").alias("_last"))
+    ties = (chosen.join(last, by).where(F.col("_draw") == F.col("_last")).groupBy(*by, "_last")
+            .agg(F.count(F.lit(1)).alias("_ties")))
+    rows = drawn.join(bounded_broadcast(ties.checkpoint()), by)
+    tied = Window.partitionBy(*by, "_draw").orderBy("_draw")
+    at_last = (rows.where(F.col("_draw") == F.col("_last")).withColumn("_nth", F.row_number().over(tied))
+               .where(F.col("_nth") <= F.col("_ties")))
+    return rows.where(F.col("_draw") < F.col("_last")).select(*df.columns).unionByName(at_last.select(*df.columns))
 
 
 def fill_date_gaps(df: DataFrame, by: str, date_col: str, value_col: str,
@@ -155,14 +164,16 @@ def fill_date_gaps(df: DataFrame, by: str, date_col: str, value_col: str,
 def impute_group_mean(df: DataFrame, by: str | list[str], col: str, out: str) -> DataFrame:
     """New column ``out``: ``col``, or its group's mean of non-missing values when NULL or NaN.
 
-    The means come from one partial-plus-final aggregation and are joined back, which
-    keeps a large group out of a single window task. NULL group keys form their own
+    The means come from one partial-plus-final aggregation and are joined back; with few
+    groups they are broadcast, so the table itself is not shuffled on a few hot keys. NULL group keys form their own
     group (no row is lost), and a group with no values stays NULL.
     """
     by = [by] if isinstance(by, str) else list(by)
     keys = [f"_g{i}" for i in range(len(by))]
     means = (df.groupBy(*[F.col(b).alias(k) for b, k in zip(by, keys)])
              .agg(F.avg(nan_to_null(col)).alias("_mean")))
+    if has_at_most(df.select(*by).distinct(), BROADCAST_MAX_ROWS):
+        means = F.broadcast(means)
     cond = all_of([F.col(b).eqNullSafe(F.col(k)) for b, k in zip(by, keys)])
     joined = df.join(means, cond, "left")
     return joined.select(*df.columns,

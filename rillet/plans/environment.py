@@ -189,12 +189,19 @@ def airquality_table(air: DataFrame, state_codes: DataFrame, counties: DataFrame
     return joined.select(F.col("state_county").cast("long"), "city_name", "aqi", "date_of_last_change")
 
 
-def temperatures_table(temps: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
-    """Home-country rows: date, state name and the temperature imputed by the state's
-    mean over the whole table (NULL when the state has no value)."""
-    home = temps.where(F.col("Country") == F.lit(country))
-    imputed = impute_group_mean(home, "State", "AverageTemperature", "average_temperature")
-    return imputed.select("dt", F.col("State").alias("state"), "average_temperature")
+def temperatures_table(temps: DataFrame, country: str = HOME_COUNTRY, impute: bool = True,
+                       gap_fill: bool = False) -> DataFrame:
+    """Home-country rows: date, state name and the temperature, imputed by the state's mean
+    over the whole table (NULL when the state has no value) and with date gaps filled as
+    asked for, as in ``clean_temperatures``."""
+    home = temps.where(F.col("Country") == F.lit(country)).drop("Country")
+    if gap_fill:
+        home = fill_date_gaps(home, "State", "dt", "AverageTemperature", fill=None if impute else 0.0)
+    if impute:
+        home = impute_group_mean(home, "State", "AverageTemperature", "average_temperature")
+    else:
+        home = home.withColumn("average_temperature", F.col("AverageTemperature"))
+    return home.select("dt", F.col("State").alias("state"), "average_temperature")
 
 
 # ---------------------------------------------------------------- roll-up

@@ -195,7 +195,7 @@ def songplays_whole_seconds(log: DataFrame, records: DataFrame) -> DataFrame:
     truncated to seconds, id = MD5 of session id followed by 'yyyy-MM-dd HH:mm:ss'."""
     matched = match_whole_seconds(plays(log), records)
     start = from_epoch_whole_seconds("ts")
-    key = hash_key(F.col("sessionId"), F.date_format(start, "yyyy-MM-dd HH:mm:ss"))
+    key = hash_key(F.col("sessionId"), start.cast("string"))
     return _fact_columns(matched, start, key)
 
 

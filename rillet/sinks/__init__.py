@@ -66,11 +66,15 @@ def load_dimension(df: DataFrame, path: str, truncate: bool = True) -> str:
 
 
 def write_keyed_table(df: DataFrame, table: str, path: str, key: list[str], sort: list[str],
-                      buckets: int = 16) -> str:
+                      buckets: int | None = None, rows_per_bucket: int = 1_000_000) -> str:
     """Table laid out by key: rows hashed into ``buckets`` files by ``key`` and sorted by
     ``sort`` inside each, registered in the catalog at ``path``. A lookup on the key
-    prunes to one bucket; a join or aggregation on the key needs no shuffle."""
-    (df.write.mode("overwrite").bucketBy(buckets, *key).sortBy(*sort)
+    prunes to one bucket; a join or aggregation on the key needs no shuffle.
+
+    Rows are dealt to one task per bucket first, so a bucket is a single sorted file.
+    Without ``buckets`` their number follows the table's size."""
+    buckets = buckets or 1 + df.count() // rows_per_bucket
+    (df.repartition(buckets, *key).write.mode("overwrite").bucketBy(buckets, *key).sortBy(*sort)
      .option("path", path).saveAsTable(table))
     return table
 
@@ -79,23 +83,20 @@ def reset_tables(spark: SparkSession, namespace: str, tables: dict[str, StructTy
                  location: str, mode: str = "create") -> list[str]:
     """Create, truncate or drop a namespace's tables so a run starts clean.
 
-    ``create``: create the namespace and any missing table (Parquet at
-    ``<location>/<table>``); ``truncate``: empty every table; ``drop``: drop the tables
-    and the namespace. Returns the tables of the namespace afterwards.
+    ``create``: create the namespace and any missing table; ``truncate``: empty every table;
+    ``drop``: drop the tables with their data, and the namespace. The catalog manages the
+    tables in the namespace's own folder ``<location>/<namespace>.db``, so nothing else in
+    ``location`` is touched. Returns the tables of the namespace afterwards.
     """
     if mode == "drop":
         for name in tables:
             spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
         spark.sql(f"DROP DATABASE IF EXISTS `{namespace}`")
         return []
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location.rstrip('/')}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location.rstrip('/')}/{namespace}.db'")
     for name, schema in tables.items():
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({cols}) USING parquet "
-                  f"LOCATION '{location.rstrip('/')}/{name}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({cols}) USING parquet")
         if mode == "truncate":
-            # Tables live at an explicit location, where TRUNCATE is not allowed; an
-            # overwrite with no rows empties them the same way.
-            (spark.createDataFrame([], schema).write
-             .insertInto(f"`{namespace}`.`{name}`", overwrite=True))
+            spark.sql(f"TRUNCATE TABLE `{namespace}`.`{name}`")
     return sorted(t.name for t in spark.catalog.listTables(namespace))

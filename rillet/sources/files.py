@@ -47,16 +47,19 @@ def read_csv_typed(spark: SparkSession, pattern: str, schema: StructType) -> Dat
 
 
 def read_csv_folder(spark: SparkSession, root: str, schema: StructType,
-                    with_file: str | None = None, glob: str = "*.csv") -> DataFrame:
+                    with_file: str | None = None, glob: str = "*.csv",
+                    multi_line: bool = False) -> DataFrame:
     """A folder tree of UTF-8 CSV files with headers; quoted fields may hold commas and
-    doubled quotes (``""`` is one literal quote), and an empty field reads as NULL."""
+    doubled quotes (``""`` is one literal quote), and an empty field reads as NULL.
+    Large files are split over tasks; ``multi_line`` allows line breaks inside fields, which
+    takes one task per file."""
     df = (spark.read.schema(schema)
           .option("header", "true")
           .option("recursiveFileLookup", "true")
           .option("pathGlobFilter", glob)
           .option("quote", '"')
           .option("escape", '"')
-          .option("multiLine", "true")
+          .option("multiLine", str(multi_line).lower())
           .option("encoding", "UTF-8")
           .csv(root))
     return _with_file(df, with_file)
