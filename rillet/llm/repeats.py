@@ -153,7 +153,7 @@ def numbered(docs: DataFrame) -> DataFrame:
     The tie is small, because it travels with every stretch.
     """
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
-                       F.pmod(F.xxhash64("text"), F.lit(65521)).alias("tie"), "text")
+                       F.coalesce(F.pmod(F.xxhash64("text"), F.lit(65521)), F.lit(0)).alias("tie"), "text")
 
 
 def with_repeated_spans(docs: DataFrame, windows: Windows, index: Index, within_document: bool) -> DataFrame:
@@ -166,9 +166,10 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, index: Index, within_
     checkpoint_root(docs.sparkSession)
     texts = numbered(docs)
     found = texts.mapInArrow(lambda b: _stretches(b, windows), _STRETCH)
-    # Most anchors occur once: count them alone before whole rows move on. Both uses of
-    # ``again``, and both of ``texts``, read the same columns, so each is shuffled once.
-    again = found.join(found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"), "anchor")
+    # Most anchors occur once: count them alone before whole rows move on. What is left is
+    # kept, so that texts are read for it only once.
+    again = (found.join(found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"), "anchor")
+             .checkpoint())
     distinct = (again.groupBy("anchor", "stretch")
                 .agg(F.min(F.struct("doc", "start", "tie")).alias("first"), F.max("windows").alias("windows")))
     repeated = distinct.join(distinct.groupBy("anchor").agg(F.count("*").alias("texts")), "anchor")
