@@ -309,10 +309,23 @@ DROUGHT_ROWS_BY_STATE_YEAR_SQL = """SELECT state, CAST(year(releaseDate) AS INTE
        count(state) AS rows FROM drought_reports GROUP BY ALL"""
 
 
-def drought_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The state x year matrix of drought row counts (empty cells NULL)."""
-    d = _t(spark, source_dir, "drought_reports").withColumn("year", F.year("releaseDate"))
-    return profiling.pivot_table(d, "state", "year", F.count("state"))
+MATRIX_YEARS = range(2000, 2017)
+
+
+def drought_state_year_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drought rows per state (line) and release year (column); rows of any other year are in
+    ``other_years``. Cells without rows are NULL."""
+    columns = [str(year) for year in MATRIX_YEARS]
+    year = F.year("releaseDate").cast("string")
+    d = _t(spark, source_dir, "drought_reports").select(
+        "state", F.when(year.isin(columns), year).otherwise("other_years").alias("year"))
+    return profiling.pivot_table(d, "state", "year", F.count(F.lit(1)), [*columns, "other_years"])
+
+
+DROUGHT_STATE_YEAR_MATRIX_SQL = "SELECT state, " + ", ".join(
+    f'nullif(count_if(year(releaseDate) = {year}), 0) AS "{year}"' for year in MATRIX_YEARS) + f""",
+       nullif(count_if(coalesce(year(releaseDate) NOT BETWEEN {min(MATRIX_YEARS)} AND {max(MATRIX_YEARS)}, true)), 0) AS other_years
+FROM drought_reports GROUP BY state"""
 
 
 # ---------------------------------------------------------------- temperatures

@@ -93,8 +93,8 @@ def crosstab_long(df: DataFrame, row: str, col: str, name: str = "count") -> Dat
     return wide.select(F.col(key).alias(row), F.inline(F.array(*cells)))
 
 
-def pivot_table(df: DataFrame, row: str, col: str, agg: Column, values: list | None = None) -> DataFrame:
-    """Matrix of ``agg`` per (row, column value); empty cells are NULL."""
+def pivot_table(df: DataFrame, row: str, col: str, agg: Column, values: list) -> DataFrame:
+    """Matrix of ``agg`` per (row, column value of ``values``); empty cells are NULL."""
     return df.groupBy(row).pivot(col, values).agg(agg)
 
 

@@ -124,6 +124,12 @@ def fips_dim(fires: DataFrame, droughts: DataFrame) -> DataFrame:
     return keyed.select("index", "fips_code", "fips_name")
 
 
+def _state_names(state_codes: DataFrame) -> DataFrame:
+    """One abbreviation per state name, replicated after a size check."""
+    names = state_codes.select(F.col("state").alias("_name"), F.col("abbr").alias("_abbr"))
+    return bounded_broadcast(names.dropDuplicates(["_name"]), DIMENSION_BROADCAST_ROWS)
+
+
 def _lookup(dim: DataFrame, keys: list[str], index_name: str) -> DataFrame:
     """Dimension reduced to one id per key (the lowest), replicated after a size check."""
     one = dim.groupBy(*keys).agg(F.min("index").alias(index_name))
@@ -180,8 +186,7 @@ def droughts_table(droughts: DataFrame, fips: DataFrame, counties: DataFrame) ->
 def airquality_table(air: DataFrame, state_codes: DataFrame, counties: DataFrame) -> DataFrame:
     """Air rows with the county id reached through state name -> abbreviation ->
     (abbreviation, county); rows failing either step are dropped, repeats stay."""
-    s = F.broadcast(state_codes.select(F.col("state").alias("_name"), F.col("abbr").alias("_abbr"))
-                    .dropDuplicates(["_name"]))  # the state lookup holds one row per state
+    s = _state_names(state_codes)
     c = _lookup(counties.select("index", F.col("state").alias("_st"), F.col("county").alias("_co")),
                 ["_st", "_co"], "state_county")
     joined = (air.join(s, air["state_name"] == s["_name"], "inner")
@@ -200,7 +205,7 @@ def temperatures_table(temps: DataFrame, country: str = HOME_COUNTRY, impute: bo
     if impute:
         home = impute_group_mean(home, "State", "AverageTemperature", "average_temperature")
     else:
-        home = home.withColumn("average_temperature", F.col("AverageTemperature"))
+        home = home.withColumn("average_temperature", nan_to_null("AverageTemperature"))
     return home.select("dt", F.col("State").alias("state"), "average_temperature")
 
 
@@ -216,17 +221,40 @@ def annual_report(airquality: DataFrame, temperatures: DataFrame, wildfires: Dat
     The drought index is the mean of each row's largest category share (``NONE``
     included by default).
     """
+    return report_from_totals(aqi_totals(airquality, counties),
+                              other_measures(temperatures, wildfires, droughts, counties, state_codes, categories))
+
+
+def _state_of_county(counties: DataFrame) -> DataFrame:
+    return bounded_broadcast(counties.select(F.col("index").alias("_id"), "state"), DIMENSION_BROADCAST_ROWS)
+
+
+def aqi_totals(airquality: DataFrame, counties: DataFrame) -> DataFrame:
+    """Sum and number of AQI values per (state, year). Totals of separate air rows add up, so
+    new rows can be taken in without the old ones."""
+    return (airquality.join(_state_of_county(counties), F.col("state_county") == F.col("_id"))
+            .groupBy("state", F.year("date_of_last_change").alias("year"))
+            .agg(F.sum("aqi").alias("aqi_sum"), F.count("aqi").alias("aqi_count")))
+
+
+def report_from_totals(totals: DataFrame, measures: DataFrame) -> DataFrame:
+    """The annual report from AQI totals (several rows per state and year add up) and the
+    measures of the other sources."""
+    mean = F.sum("aqi_sum") / F.nullif(F.sum("aqi_count"), F.lit(0))
+    aqi = totals.groupBy("state", "year").agg(truncate_to_int(mean).alias("aqi"))
+    return (aqi.join(measures, ["state", "year"])
+            .select("state", F.col("year").cast("int"), "aqi", "temperature", F.col("wildfires").cast("long"), "droughts")
+            .orderBy("state", "year"))
+
+
+def other_measures(temperatures: DataFrame, wildfires: DataFrame, droughts: DataFrame, counties: DataFrame,
+                   state_codes: DataFrame, categories: list[str] | None = None) -> DataFrame:
+    """Mean temperature, fire count and drought index of each (state, year) that has all three."""
     cats = [c.lower() for c in (categories or DROUGHT_CATEGORIES)]
-    c = counties.select(F.col("index").alias("_id"), F.col("state").alias("state"))
-    c = bounded_broadcast(c, DIMENSION_BROADCAST_ROWS)
-    s = F.broadcast(state_codes.select(F.col("state").alias("_name"), F.col("abbr").alias("state"))
-                    .dropDuplicates(["_name"]))
-
-    aqi = (airquality.join(c, airquality["state_county"] == c["_id"], "inner")
-           .groupBy("state", F.year("date_of_last_change").alias("year"))
-           .agg(truncate_to_int(F.avg("aqi")).alias("aqi")))
+    c = _state_of_county(counties)
+    s = _state_names(state_codes)
     temp = (temperatures.join(s, temperatures["state"] == s["_name"], "inner")
-            .groupBy(s["state"], F.year("dt").alias("year"))
+            .groupBy(F.col("_abbr").alias("state"), F.year("dt").alias("year"))
             .agg(F.avg(nan_to_null("average_temperature")).alias("temperature")))
     fires = (wildfires.join(c, wildfires["state_county"] == c["_id"], "inner")
              .groupBy("state", F.col("fire_year").alias("year"))
@@ -234,7 +262,4 @@ def annual_report(airquality: DataFrame, temperatures: DataFrame, wildfires: Dat
     drought = (droughts.join(c, droughts["state_county"] == c["_id"], "inner")
                .groupBy("state", F.year("release_date").alias("year"))
                .agg(F.avg(row_greatest(*cats)).alias("droughts")))
-    joined = aqi.join(temp, ["state", "year"]).join(fires, ["state", "year"]).join(drought, ["state", "year"])
-    return (joined.select("state", F.col("year").cast("int"), "aqi", "temperature",
-                          F.col("wildfires").cast("long"), "droughts")
-            .orderBy("state", "year"))
+    return temp.join(fires, ["state", "year"]).join(drought, ["state", "year"])

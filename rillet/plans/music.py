@@ -223,10 +223,10 @@ def artist_pair_count(log: DataFrame, records: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum(F.col("np") * F.col("nr")), F.lit(0)).cast("long").alias("artist_pairs")))
 
 
-def join_time(fact: DataFrame, time: DataFrame) -> DataFrame:
-    """Year and month of each fact row taken from the time dimension (inner join on
+def join_time(fact: DataFrame, time: DataFrame, parts: list[str]) -> DataFrame:
+    """Calendar parts of each fact row taken from the time dimension (inner join on
     start_time, which only drops rows whose time is NULL)."""
-    return fact.join(time.select("start_time", "year", "month"), "start_time", "inner")
+    return fact.join(time.select("start_time", *parts), "start_time", "inner")
 
 
 def add_play_period(fact: DataFrame) -> DataFrame:

@@ -33,16 +33,19 @@ def read_json_tree(spark: SparkSession, root: str, schema: StructType,
     return _with_file(df, with_file)
 
 
-def read_json_glob(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
-    """Typed JSON scan of a glob on any Hadoop-compatible file system."""
-    return spark.read.schema(schema).json(pattern)
+def read_json_glob(spark: SparkSession, pattern: str, schema: StructType, with_file: str | None = None) -> DataFrame:
+    """Typed JSON scan of a glob on any Hadoop-compatible file system; ``*`` stays within one
+    folder. ``with_file`` names an extra column holding each row's source file path."""
+    return _with_file(spark.read.schema(schema).json(pattern), with_file)
 
 
 def read_csv_typed(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
-    """CSV files with a header row, bound to the declared schema by position."""
+    """The CSV files that match a glob, bound to the declared schema by position whatever
+    their header says. Doubled quotes are one literal quote; empty text reads as NULL."""
     return (spark.read.schema(schema)
             .option("header", "true")
             .option("enforceSchema", "true")
+            .option("escape", '"')
             .csv(pattern))
 
 

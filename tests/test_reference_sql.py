@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from rillet.jobs import environment, music, music_loads, plays, profiles
+from rillet.jobs import environment, environment_reports, listening, music, music_loads, plays, profiles
 from rillet.schemas import SOURCE_SCHEMAS
 
 CASES = [
@@ -69,6 +69,24 @@ CASES = [
     (music_loads.music_hourly_load, music_loads.MUSIC_HOURLY_LOAD_SQL),
     (music_loads.fact_append_load, music_loads.FACT_APPEND_LOAD_SQL),
     (music_loads.dimension_truncate_load, music_loads.DIMENSION_TRUNCATE_LOAD_SQL),
+    (music_loads.songplays_partitioned_write, music_loads.SONGPLAYS_PARTITIONED_WRITE_SQL),
+    (music_loads.music_star_build, music_loads.MUSIC_STAR_BUILD_SQL),
+    (music_loads.music_quality_report, music_loads.MUSIC_QUALITY_REPORT_SQL),
+    (music.play_counts_by_artist_match, music.PLAY_COUNTS_BY_ARTIST_MATCH_SQL),
+    (music.constraint_violations, music.CONSTRAINT_VIOLATIONS_SQL),
+    (plays.play_lookup_tables_build, plays.PLAY_LOOKUP_TABLES_BUILD_SQL),
+    (environment.clean_wildfires, environment.CLEAN_WILDFIRES_SQL),
+    (environment.clean_air_quality, environment.CLEAN_AIR_QUALITY_SQL),
+    (environment.environment_quality_report, environment.ENVIRONMENT_QUALITY_REPORT_SQL),
+    (environment_reports.fire_day_air_quality, environment_reports.FIRE_DAY_AIR_QUALITY_SQL),
+    (environment_reports.annual_report_refresh, environment_reports.ANNUAL_REPORT_REFRESH_SQL),
+    (profiles.drought_state_year_matrix, profiles.DROUGHT_STATE_YEAR_MATRIX_SQL),
+    (profiles.environment_sample_extract, profiles.ENVIRONMENT_SAMPLE_EXTRACT_SQL),
+    (profiles.environment_clean_export, profiles.ENVIRONMENT_CLEAN_EXPORT_SQL),
+    (listening.monthly_song_chart, listening.MONTHLY_SONG_CHART_SQL),
+    (listening.plays_by_weekday_hour, listening.PLAYS_BY_WEEKDAY_HOUR_SQL),
+    (listening.unmatched_song_report, listening.UNMATCHED_SONG_REPORT_SQL),
+    (listening.text_length_violations, listening.TEXT_LENGTH_VIOLATIONS_SQL),
 ]
 
 
