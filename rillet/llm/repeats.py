@@ -64,7 +64,7 @@ def _lowest_in_runs(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - step)], values[width - step:]) if step < width else values
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Iterator[pa.RecordBatch], windows: Windows, anchors_only: bool = False) -> Iterator[pa.RecordBatch]:
     for block in row_blocks(batches, max_bytes=_BLOCK):
         symbols, offsets = windows.symbols(block.column("text"))
         at, row = runs_within(offsets, windows.length)
@@ -76,6 +76,9 @@ def _stretches(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[
         # also if the text repeats itself and the next anchor looks the same.
         passed = grams[at[:-1]] == anchor[:-1]
         first = np.flatnonzero(np.concatenate([[True], passed | (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])]))
+        if anchors_only:
+            yield pa.RecordBatch.from_arrays([pa.array(anchor[first].view(np.int64))], names=["anchor"])
+            continue
         count = np.diff(np.concatenate([first, [len(at)]]))
         text = range_hashes(symbols, at[first], at[first] + count + windows.length - 1)
         rows = pa.array(row[first])
@@ -168,7 +171,8 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, index: Index, within_
     found = texts.mapInArrow(lambda b: _stretches(b, windows), _STRETCH)
     # Most anchors occur once: count them alone before whole rows move on. What is left is
     # kept, so that texts are read for it only once.
-    again = (found.join(found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"), "anchor")
+    anchors = texts.select("text").mapInArrow(lambda b: _stretches(b, windows, anchors_only=True), "anchor long")
+    again = (found.join(anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"), "anchor")
              .checkpoint())
     distinct = (again.groupBy("anchor", "stretch")
                 .agg(F.min(F.struct("doc", "start", "tie")).alias("first"), F.max("windows").alias("windows")))

@@ -43,6 +43,17 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """Row numbers in ascending order of ``keys`` (0 to 2**31 - 1), equal keys in row order.
+
+    Key and row number are sorted as one integer, which is several times faster than
+    sorting row numbers by their key.
+    """
+    joined = (keys.astype(np.int64) << 32) | np.arange(len(keys))
+    joined.sort()
+    return joined & 0xFFFFFFFF
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
     x = x ^ (x >> np.uint64(32))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.repeats import Windows, covered, first_in_groups, with_repeated_spans
-from rillet.llm.textarrays import gram_hashes, row_blocks, text_buffer
+from rillet.llm.textarrays import gram_hashes, row_blocks, stable_order, text_buffer
 
 STRING = Windows(length=100, gram=24, words=False)
 STEP = 25
@@ -40,7 +40,7 @@ def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarr
     for _ in range(depth):
         for s, transform in enumerate(transforms):
             symbols[shard == s] = transform
-        order = np.argsort(symbols, kind="stable")
+        order = stable_order(symbols)
         shard, common, sorted_symbols = shard[order], common[order], symbols[order]
         parts = (sorted_symbols[1:] != sorted_symbols[:-1]) | (common[1:] != common[:-1])
         common = np.concatenate([[0], np.cumsum(parts)])
@@ -73,7 +73,9 @@ def strings_by_merge(data, offsets, doc, start, length):
     suffixes = []
     for s in range(SHARDS):
         own = np.flatnonzero(shard_of == s)
-        suffixes.append(own[np.lexsort([key[own] for key in reversed(keys)])])
+        for key in reversed(keys):
+            own = own[stable_order(key[own])]
+        suffixes.append(own)
     shard, common = merge_transforms([before[own] for own in suffixes], depth)
     merged = np.empty(len(rows), np.int64)
     for s, own in enumerate(suffixes):
@@ -82,7 +84,7 @@ def strings_by_merge(data, offsets, doc, start, length):
     full = place[merged] + length <= sizes[rows[merged]]
     merged, common = merged[full], common[full]
     first_doc, first_place = first_in_groups(common, doc[rows[merged]], start[rows[merged]] + place[merged])
-    back = np.argsort(merged)
+    back = stable_order(merged)
     return first_doc[back], first_place[back]
 
 
