@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.cells import whole_cells
 from rillet.llm.textarrays import find_words, gram_hashes, ragged, range_hashes, row_blocks, runs_within, text_buffer, word_hashes
-from rillet.session import checkpoint_root
+from rillet.session import new_work_folder
 
 # Texts of one anchor that may meet in a task; beyond it, single windows are dealt out.
 MOST_TEXTS = 4000
@@ -166,14 +166,17 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, index: Index, within_
     earlier place of the same one. ``spans`` are structs (start, end) in symbols, in no
     order and overlapping; null if nothing repeats.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    stretches = new_work_folder(spark, "stretches")
     texts = numbered(docs)
     found = texts.mapInArrow(lambda b: _stretches(b, windows), _STRETCH)
     # Most anchors occur once: count them alone before whole rows move on. What is left is
-    # kept, so that texts are read for it only once.
+    # written as a table (columns take a third of a checkpoint's room), so that texts are
+    # read for it only once.
     anchors = texts.select("text").mapInArrow(lambda b: _stretches(b, windows, anchors_only=True), "anchor long")
-    again = (found.join(anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"), "anchor")
-             .checkpoint())
+    (found.join(anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"), "anchor")
+     .write.parquet(stretches))
+    again = spark.read.parquet(stretches)
     distinct = (again.groupBy("anchor", "stretch")
                 .agg(F.min(F.struct("doc", "start", "tie")).alias("first"), F.max("windows").alias("windows")))
     repeated = distinct.join(distinct.groupBy("anchor").agg(F.count("*").alias("texts")), "anchor")
