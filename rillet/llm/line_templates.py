@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.cells import whole_cells
 from rillet.llm.textarrays import find_words, mix, row_blocks, text_buffer, word_hashes
-from rillet.session import checkpoint_root
+from rillet.session import new_work_folder
 
 LEADING_WORDS = 4
 # Share of equal words with which a line belongs to a template.
@@ -100,11 +100,13 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
     document with two variants of a template counts for each). A template's lines stay in
     its smallest document; documents without an id keep theirs only if no other has them.
     """
-    checkpoint_root(docs.sparkSession)
-    lines = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-             .where(F.col("text").isNotNull())
-             .mapInArrow(_parse, "doc_id long, text_key long, line long, leaf long, whole long, profile binary")
-             .checkpoint())
+    spark = docs.sparkSession
+    folder = new_work_folder(spark, "lines")
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+     .where(F.col("text").isNotNull())
+     .mapInArrow(_parse, "doc_id long, text_key long, line long, leaf long, whole long, profile binary")
+     .write.parquet(folder))
+    lines = spark.read.parquet(folder)
     # Documents of each distinct line: once per document, then counted.
     counted = (lines.where("whole is not null").groupBy("leaf", "whole", "doc_id").agg(F.first("profile").alias("profile"))
                .groupBy("leaf", "whole").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"),
