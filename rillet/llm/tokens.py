@@ -65,7 +65,6 @@ class PieceTokenizer:
 
     def __init__(self, definition: str, max_pieces: int = MAX_KEPT_PIECES):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self._max_pieces = max_pieces
         small = self._tokenizer.get_vocab_size() <= 1 << 16
         self.id_type = np.uint16 if small else np.uint32

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rillet.llm import (embedding_duplicates, fingerprints, language, line_templates, mixing, near_duplicates, packing,
                         repeats, substring_index, token_files, transform_merge)
@@ -228,10 +229,12 @@ def test_elias_fano_round_trip():
 @needs_tokenizer
 def test_piece_ids_equal_whole_text_ids():
     tokenizer = PieceTokenizer(tokenizer_definition(), max_pieces=50)
-    texts = [r[1] for r in made_up_rows()] + ["don't  x's\n\n 12ab<|endoftext|>   b"]
+    texts = [r[1] for r in made_up_rows()] + ["don't  x's\n\n 12ab<|endoftext|>   b",
+                                              "<|endoftext|>", "a  <|endoftext|>\n<|endoftext|>b "]
+    whole = Tokenizer.from_str(tokenizer_definition())
     ids, offsets = tokenizer.encode(pa.array(texts))
     for text, start, end in zip(texts, offsets, offsets[1:]):
-        assert ids[start:end].tolist() == (tokenizer._tokenizer.encode(text, add_special_tokens=False).ids if text else [])
+        assert ids[start:end].tolist() == (whole.encode(text, add_special_tokens=False).ids if text else [])
 
 
 @needs_tokenizer
