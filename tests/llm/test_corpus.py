@@ -123,6 +123,15 @@ def test_repeated_strings_match_brute_force(docs, monkeypatch, most_texts):
     assert got == want
 
 
+def test_many_rows_without_an_id_keep_their_own_words(spark):
+    passage = " ".join(f"p{i}" for i in range(50))
+    rows = [(1, passage), *[(None, f"{passage} {i}") for i in range(1000)],
+            *[(None, " ".join(f"w{i}-{j}" for j in range(60))) for i in range(1000)]]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = substring_index.remove_repeated_passages(frame).groupBy("n_words", "n_removed").count().collect()
+    assert sorted(map(tuple, got)) == [(50, 0, 1), (51, 50, 1000), (60, 0, 1000)]
+
+
 def test_lines_recurring_across_documents_stay_once(docs):
     cleaned = {r.doc_id: r for r in line_templates.drop_recurring_lines(docs).collect()}
     rows = {r.doc_id: r.text for r in docs.collect()}
