@@ -87,18 +87,24 @@ def _overlap(start: Column, end: Column, other_start: Column, other_end: Column)
     return F.greatest(F.lit(0), F.least(end, other_end) - F.greatest(start, other_start))
 
 
-def mix_sources(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3, 1, 2), most: float = 2.0,
-                seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """How many words of each document the mix takes.
 
     Returns ``doc_id, size, source_size, target, taken``, one row per row of ``docs``
     (``doc_id, text, source``). ``size`` is the number of words (0 without text); ``taken``
     counts repeats and is at most ``most`` times the size, rounded up to whole passes.
     Documents with a null source form a source of their own. Repeated rows count one by
-    one. The same rows and seed give the same mix in whatever order they arrive.
+    one. The same rows and seed give the same mix in whatever order they arrive. Options are
+    those of ``_mix``.
     """
+    return _mix(docs, **options).drop("source", "text_key")
+
+
+def _mix(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3, 1, 2), most: float = 2.0,
+         seed: int = 17) -> DataFrame:
+    """The mix with each row's ``source`` and ``text_key``, which tell rows without an id apart."""
     checkpoint_root(docs.sparkSession)
-    sizes = docs.select("doc_id", "source",
+    sizes = docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"),
                         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
     sources = source_targets(sizes, share, weights, most)
     sources = sources.withColumn("blocks", F.round(F.sum("target").over(Window.partitionBy()) / BLOCK_WORDS).cast("long"))
@@ -113,7 +119,7 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...]
     draw = F.xxhash64(F.lit(seed), "doc_id", "size")
     spread = spread.withColumn("shard", F.pmod(draw, F.greatest(F.lit(1), F.ceil("_rows"))))
     shard = Window.partitionBy("source", "shard")
-    order = shard.orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", "size"), "doc_id", "size")
+    order = shard.orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", "size"), "doc_id", "size", "text_key")
     laid = (spread.withColumn("_end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("_all", F.sum("size").over(shard)))
 
@@ -131,7 +137,7 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...]
     start = F.col("_end") - F.col("size")
     taken = (passes * F.col("size") + _overlap(start, F.col("_end"), begin, F.least(begin + rest, size_all))
              + _overlap(start, F.col("_end"), F.lit(0), begin + rest - size_all))
-    return dealt.select("doc_id", "size", "source_size", F.col("target").cast("double").alias("target"),
+    return dealt.select("doc_id", "source", "text_key", "size", "source_size", F.col("target").cast("double").alias("target"),
                         taken.cast("long").alias("taken"))
 
 
@@ -139,11 +145,14 @@ def repeat_to_weights(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, with all its columns.
 
     A document that a block cuts stays whole if at least half of it is taken. Documents
-    without words have no weight and stay once; rows that share an id are repeated alike.
+    without words have no weight and stay once. Rows equal in id, source and text share what
+    is taken of them: which of them get a copy more is drawn at random.
     """
-    mixed = (mix_sources(docs, **options).groupBy(F.col("doc_id").alias("_mixed_id"))
-             .agg(F.sum("taken").alias("_taken"), F.sum("size").alias("_size")))
-    copies = F.when(F.col("_size") > 0, F.round(F.col("_taken") / F.greatest("_size", F.lit(1)))).otherwise(1).cast("int")
-    return (docs.join(mixed, docs["doc_id"].eqNullSafe(F.col("_mixed_id"))).where(copies > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+    mixed = (_mix(docs, **options).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_key").alias("_key"))
+             .agg(F.sum("taken").alias("_taken"), F.max("size").alias("_size"), F.count("*").alias("_rows")))
+    each = F.round(F.col("_taken") / F.greatest("_size", F.lit(1))) / F.col("_rows")
+    copies = F.when(F.col("_size") > 0, F.floor(each + F.rand(options.get("seed", 17)))).otherwise(1).cast("int")
+    same = (docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_source"))
+            & (F.xxhash64(docs["text"]) == F.col("_key")))
+    return (docs.join(mixed, same).withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies)))
             .select(*[docs[c] for c in docs.columns]))

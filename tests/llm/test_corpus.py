@@ -142,6 +142,13 @@ def test_lines_recurring_across_documents_stay_once(docs):
     assert all(cleaned[i].n_lines == len(t.split("\n")) for i, t in rows.items() if t is not None)
 
 
+def test_mix_takes_a_part_of_rows_without_an_id(spark):
+    words = " ".join("abcdefgh" * 10)
+    for texts in ([f"{words} {i}" for i in range(400)], [words] * 400):
+        frame = spark.createDataFrame([(None, t, "s") for t in texts], "doc_id long, text string, source string")
+        assert 60 < mixing.repeat_to_weights(frame, share=0.3).count() < 180
+
+
 def test_mix_reaches_targets(docs):
     mixed = mixing.mix_sources(docs).collect()
     size = {r.doc_id: len(WORD.findall(r.text or "")) for r in docs.collect()}
