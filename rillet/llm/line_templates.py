@@ -4,7 +4,8 @@ Lines are parsed like log records: the tree's first level is the number of words
 levels are the leading words, and a leaf holds templates. Words with a digit are variable
 fields. In a leaf, a line joins the first template with which it shares enough words; the
 words that differ become variable too. A template found in many documents is boilerplate:
-its lines stay in the document with the smallest id and are dropped elsewhere.
+its lines stay in the document with the smallest id and are dropped elsewhere. A long line
+that is the same word for word needs no template: it is dropped from its second document on.
 
 Each distinct line is counted before anything is shuffled by leaf, and only leaves with
 enough documents are parsed further.
@@ -28,6 +29,8 @@ LEADING_WORDS = 4
 SIMILARITY = 0.75
 # A template in at least so many documents is recurring.
 LEAST_DOCUMENTS = 10
+# Lines of so many words hardly agree by chance: word for word, two documents are enough.
+LONG_LINE = 6
 
 _DIGIT = np.zeros(256, np.int64)
 _DIGIT[48:58] = 1
@@ -35,7 +38,10 @@ _VARIABLE = np.uint64(0x2A)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line's place in the tree: leaf, hash of the masked line, one byte per word."""
+    """Each line's place in the tree: leaf, hash of the masked line, one byte per word.
+
+    ``exact`` is the hash of the line as it is, null if nothing in it is masked.
+    """
     for block in row_blocks(batches, max_bytes=1 << 19):
         data, offsets = text_buffer(block.column("text"))
         breaks = np.flatnonzero(data == 0x0A)
@@ -48,14 +54,16 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, ends, _ = find_words(data, offsets)
         at = np.concatenate([np.searchsorted(starts, begins), [len(starts)]])
         lengths = np.diff(at)
-        leaf, whole = np.zeros(len(doc), np.uint64), np.zeros(len(doc), np.uint64)
+        leaf, whole, exact = (np.zeros(len(doc), np.uint64) for _ in range(3))
         words = word_hashes(data, starts)
         if len(words):
             digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-            words[digits[ends] > digits[starts]] = _VARIABLE
             has = np.flatnonzero(lengths)
             place = np.arange(len(words)) - np.repeat(at[has], lengths[has])
-            placed = mix(words + mix(place.astype(np.uint64) + np.uint64(1)))
+            places = mix(place.astype(np.uint64) + np.uint64(1))
+            exact[has] = np.add.reduceat(mix(words + places), at[has])
+            words[digits[ends] > digits[starts]] = _VARIABLE
+            placed = mix(words + places)
             whole[has] = np.add.reduceat(placed, at[has])
             leaf[has] = mix(np.add.reduceat(np.where(place < LEADING_WORDS, placed, np.uint64(0)), at[has])
                             + lengths[has].astype(np.uint64))
@@ -64,8 +72,9 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blank = lengths == 0
         yield pa.RecordBatch.from_arrays(
             [block.column("doc_id").take(pa.array(doc)), block.column("text_key").take(pa.array(doc)), pa.array(line),
-             pa.array(leaf.view(np.int64), mask=blank), pa.array(whole.view(np.int64), mask=blank), profile.cast(pa.binary())],
-            names=["doc_id", "text_key", "line", "leaf", "whole", "profile"])
+             pa.array(leaf.view(np.int64), mask=blank), pa.array(whole.view(np.int64), mask=blank),
+             pa.array(exact.view(np.int64), mask=exact == whole), profile.cast(pa.binary())],
+            names=["doc_id", "text_key", "line", "leaf", "whole", "exact", "profile"])
 
 
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,14 +106,15 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
 
     All columns stay; a null text stays null. Lines without words are never dropped.
     Templates are counted in documents (rows that share an id are one document, and a
-    document with two variants of a template counts for each). A template's lines stay in
-    its smallest document; documents without an id keep theirs only if no other has them.
+    document with two variants of a template counts for each). Lines of LONG_LINE words or
+    more recur as soon as two documents have them word for word. What recurs stays in its
+    smallest document; documents without an id keep it only if no other has it.
     """
     spark = docs.sparkSession
     folder = new_work_folder(spark, "lines")
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
      .where(F.col("text").isNotNull())
-     .mapInArrow(_parse, "doc_id long, text_key long, line long, leaf long, whole long, profile binary")
+     .mapInArrow(_parse, "doc_id long, text_key long, line long, leaf long, whole long, exact long, profile binary")
      .write.parquet(folder))
     lines = spark.read.parquet(folder)
     # Documents of each distinct line: once per document, then counted.
@@ -117,10 +127,15 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
                  .mapInArrow(_templates, "whole long, template long, documents long, first long").checkpoint())
     recurring = (templates.groupBy("template").agg(F.sum("documents").alias("documents"), F.min("first").alias("first"))
                  .where(F.col("documents") >= least_documents).select("template", "first"))
-    known = (templates.select("whole", "template").join(recurring, "template")
-             .select("whole", F.col("first").alias("_first"), F.lit(True).alias("_recurs")))
+    copied = (lines.where(F.length("profile") >= LONG_LINE).groupBy(F.coalesce("exact", "whole").alias("key"))
+              .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max(F.col("doc_id").isNull()).alias("no_id"))
+              .where((F.col("first") < F.col("last")) | (F.col("no_id") & F.col("first").isNotNull())))
+    known = (templates.select(F.col("whole").alias("key"), "template").join(recurring, "template").select("key", "first")
+             .unionByName(copied.select("key", "first"))
+             .select("key", F.col("first").alias("_first"), F.lit(True).alias("_recurs")))
+    keys = F.when(F.col("exact").isNull(), F.array("whole")).otherwise(F.array("whole", "exact"))
     dropped = F.coalesce(F.col("_recurs") & ~F.col("doc_id").eqNullSafe(F.col("_first")), F.lit(False))
-    cuts = (lines.select("doc_id", "text_key", "line", "whole").join(known, "whole", "left")
+    cuts = (lines.select("doc_id", "text_key", "line", F.explode(keys).alias("key")).join(known, "key", "left")
             .groupBy("doc_id", "text_key", "line").agg(F.max(dropped).alias("dropped"))
             .groupBy("doc_id", "text_key").agg(
                 F.array_sort(F.collect_list(F.struct("line", "dropped"))).alias("_lines"),

@@ -137,11 +137,21 @@ def test_lines_recurring_across_documents_stay_once(docs):
     rows = {r.doc_id: r.text for r in docs.collect()}
     changed = [i for i in sorted(rows) if cleaned[i].text != rows[i]]
     holders = [i for i in sorted(rows) if rows[i] and rows[i].count("\n") == 2]
-    assert changed == holders[1:]  # variants differ in a number and share a template
-    assert all(cleaned[i].text == "\n".join(rows[i].split("\n")[::2]) and cleaned[i].n_dropped == 1 for i in changed)
+    # Variants differ in a number and share a template; one text is a copy of the first.
+    copies = [i for i in sorted(rows) if i > 1 and rows[i] == rows[1]]
+    assert changed == copies + holders[1:] and len(copies) == 1 and cleaned[copies[0]].text == ""
+    assert all(cleaned[i].text == "\n".join(rows[i].split("\n")[::2]) and cleaned[i].n_dropped == 1 for i in holders[1:])
     assert all(cleaned[i].n_lines == len(t.split("\n")) for i, t in rows.items() if t is not None)
 
 
+def test_long_lines_go_from_their_second_document_on(spark):
+    long, numbered, short = "one line that two documents share", "part 7 of 9 in this row", "not so long"
+    rows = [(1, f"a\n{long}\n{short}"), (2, f"{numbered}\nb"), (3, f"{short}\n{long}\n{long}"), (4, f"c\n{numbered}"),
+            (5, "part 8 of 9 in this row"), (None, f"{long}\nd")]
+    cleaned = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in cleaned} == {**dict(rows), 3: short, 4: "c", None: "d"}
+
+
 def test_mix_takes_a_part_of_rows_without_an_id(spark):
     words = " ".join("abcdefgh" * 10)
     for texts in ([f"{words} {i}" for i in range(400)], [words] * 400):
