@@ -7,8 +7,9 @@ equal anchors at equal places. Neighbouring windows with the same anchor form a
 * Stretches are counted by anchor; equal stretches are one entry with their first place.
 * An anchor with one stretch text needs no more work. Where several texts share an anchor,
   one copy of each goes to an index that finds which windows they have in common.
-* An anchor with very many texts is split further: its windows go out one by one, by hash,
-  and equal ones are merged first. No key gathers an unbounded group in one task.
+* An anchor with very many texts is split further: its windows are grouped one by one, by
+  hash, and the first copy of each goes to the index. What the index says of it is joined
+  back to all copies. No key gathers an unbounded group in one task.
 
 The result names the first place of each repeated window, from which every document's
 repeated spans follow.
@@ -32,6 +33,7 @@ from rillet.session import new_work_folder
 MOST_TEXTS = 4000
 _BLOCK = 1 << 18
 _STRETCH = "doc long, tie long, anchor long, stretch long, start long, windows long"
+_PIECE = "route long, anchor long, stretch long, at long, doc long, start long, symbols binary"
 
 
 @dataclass(frozen=True)
@@ -88,21 +90,20 @@ def _stretches(batches: Iterator[pa.RecordBatch], windows: Windows, anchors_only
             names=["doc", "tie", "anchor", "stretch", "start", "windows"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
-    """The symbols of chosen stretches; those marked ``split`` as single windows."""
+def _cut(batches: Iterator[pa.RecordBatch], windows: Windows, split: bool) -> Iterator[pa.RecordBatch]:
+    """The symbols of chosen stretches, or with ``split`` of each of their windows."""
     for block in row_blocks(batches, max_bytes=_BLOCK):
         symbols, offsets = windows.symbols(block.column("text"))
         chosen = block.column("chosen")
         row = np.repeat(np.arange(block.num_rows), chosen.value_lengths().to_numpy())
-        names = ("anchor", "stretch", "start", "windows", "split")
-        anchor, stretch, start, count, split = (chosen.flatten().field(n).to_numpy(zero_copy_only=False) for n in names)
+        anchor, stretch, start, count = (chosen.flatten().field(n).to_numpy() for n in ("anchor", "stretch", "start", "windows"))
         doc = block.column("doc").to_numpy()[row]
-        parts = np.where(split, count, 1)
+        parts = count if split else np.ones_like(count)
         entry = np.repeat(np.arange(len(row)), parts)
         first = np.arange(len(entry)) - np.repeat(np.cumsum(parts) - parts, parts)
         begin = offsets[row[entry]] + start[entry] + first
-        size = np.where(split[entry], 1, count[entry]) + windows.length - 1
-        route = np.where(split[entry], range_hashes(symbols, begin, begin + size).view(np.int64), anchor[entry])
+        size = (np.ones_like(entry) if split else count[entry]) + windows.length - 1
+        route = range_hashes(symbols, begin, begin + size).view(np.int64) if split else anchor[entry]
         for some in np.array_split(np.arange(len(entry)), len(entry) // 20_000 + 1):
             cut = symbols[ragged(begin[some], size[some])].view(np.uint8)
             width = symbols.dtype.itemsize
@@ -162,7 +163,7 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, index: Index, within_
     order and overlapping; null if nothing repeats.
     """
     spark = docs.sparkSession
-    stretches = new_work_folder(spark, "stretches")
+    stretches, entries = new_work_folder(spark, "stretches"), new_work_folder(spark, "entries")
     texts = numbered(docs)
     found = texts.mapInArrow(lambda b: _stretches(b, windows), _STRETCH)
     # Most anchors occur once: count them alone before whole rows move on. What is left is
@@ -174,7 +175,9 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, index: Index, within_
     again = spark.read.parquet(stretches)
     distinct = (again.groupBy("anchor", "stretch")
                 .agg(F.min(F.struct("doc", "start", "tie")).alias("first"), F.max("windows").alias("windows")))
-    repeated = distinct.join(distinct.groupBy("anchor").agg(F.count("*").alias("texts")), "anchor")
+    # Written, because it is read for each kind of anchor.
+    distinct.join(distinct.groupBy("anchor").agg(F.count("*").alias("texts")), "anchor").write.parquet(entries)
+    repeated = spark.read.parquet(entries)
 
     alone = repeated.where("texts = 1").select(
         "anchor", "stretch", F.lit(0).cast("long").alias("at"), F.col("windows").alias("count"),
@@ -182,12 +185,28 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, index: Index, within_
     chosen = (repeated.where("texts > 1").groupBy(F.col("first.doc").alias("doc"), F.col("first.tie").alias("tie"))
               .agg(F.collect_list(F.struct("anchor", "stretch", F.col("first.start").alias("start"), "windows",
                                            (F.col("texts") > MOST_TEXTS).alias("split"))).alias("chosen")))
-    pieces = (texts.join(chosen, ["doc", "tie"]).select("doc", "text", "chosen")
-              .mapInArrow(lambda b: _cut(b, windows), "route long, anchor long, stretch long, at long, doc long, start long, symbols binary"))
-    shared = (pieces.repartition("route").sortWithinPartitions("route")
-              .mapInArrow(lambda b: _resolve(b, windows, index),
-                          "anchor long, stretch long, at long, count long, first_doc long, first_start long"))
-    firsts = alone.unionByName(shared)
+
+    def pieces(split: bool) -> DataFrame:
+        some = F.filter("chosen", lambda c: c["split"] == F.lit(split))
+        return (texts.join(chosen, ["doc", "tie"]).select("doc", "text", some.alias("chosen")).where(F.size("chosen") > 0)
+                .mapInArrow(lambda b: _cut(b, windows, split), _PIECE))
+
+    def resolved(rows: DataFrame) -> DataFrame:
+        return (rows.repartition("route").sortWithinPartitions("route")
+                .mapInArrow(lambda b: _resolve(b, windows, index),
+                            "anchor long, stretch long, at long, count long, first_doc long, first_start long"))
+
+    firsts = alone.unionByName(resolved(pieces(split=False)))
+    if not repeated.where(F.col("texts") > MOST_TEXTS).isEmpty():
+        single = pieces(split=True)
+        # All symbols under a route are equal here, so any copy of them will do.
+        once = (single.groupBy("route").agg(F.min(F.struct("doc", "start")).alias("first"), F.first("symbols").alias("symbols"))
+                .select("route", F.col("route").alias("anchor"), F.col("route").alias("stretch"), F.lit(0).cast("long").alias("at"),
+                        "first.doc", "first.start", "symbols"))
+        windows_of = single.select(F.col("route").alias("window"), "anchor", "stretch", "at")
+        singly = (windows_of.join(resolved(once).select(F.col("anchor").alias("window"), "count", "first_doc", "first_start"), "window")
+                  .select("anchor", "stretch", "at", "count", "first_doc", (F.col("first_start") - F.col("at")).alias("first_start")))
+        firsts = firsts.unionByName(singly)
 
     earlier = F.col("first_doc") < F.col("doc")
     if within_document:

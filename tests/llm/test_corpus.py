@@ -123,6 +123,18 @@ def test_repeated_strings_match_brute_force(docs, monkeypatch, most_texts):
     assert got == want
 
 
+def test_index_gets_each_window_of_a_crowded_anchor_once(docs, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST_TEXTS", 1)
+
+    def index(symbols, offsets, doc, start, length):
+        windows = symbols.reshape(-1, length)
+        assert len(np.unique(windows, axis=0)) == len(windows)
+        return substring_index.passages_by_search(symbols, offsets, doc, start, length)
+
+    spans = repeats.with_repeated_spans(docs, substring_index.PASSAGE, index, within_document=False)
+    assert spans.where("spans is not null").count() == 6
+
+
 def test_many_rows_without_an_id_keep_their_own_words(spark):
     passage = " ".join(f"p{i}" for i in range(50))
     rows = [(1, passage), *[(None, f"{passage} {i}") for i in range(1000)],
