@@ -122,11 +122,12 @@ def windows_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def fit(docs: DataFrame, usable: Column, documents: int = TRAIN_DOCUMENTS, seed: int = 3) -> ByteConvNet | None:
     """Train on windows of about ``documents`` labelled documents per language.
 
-    Only rows where ``usable`` holds and ``lang`` and ``text`` are present are read. None
-    if there are no such rows.
+    Only rows where ``usable`` holds and ``lang`` and ``text`` are present are read. Copies of
+    a text count once, so the sample is bounded. None if there are no such rows.
     """
     labelled = docs.where(usable & F.col("lang").isNotNull() & (F.length("text") > 0))
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(
+        F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not counts:
         return None
     # A document is drawn by a hash of its text, with a chance that suits its language's count.
@@ -136,7 +137,8 @@ def fit(docs: DataFrame, usable: Column, documents: int = TRAIN_DOCUMENTS, seed:
     cuts = [F.substring("text", (F.pmod(F.xxhash64(F.lit(i), "text"), F.greatest(F.length("text") - WINDOW_BYTES, F.lit(1)))
                                  + 1).cast("int"), F.lit(WINDOW_BYTES)) for i in range(TRAIN_WINDOWS)]
     sample = (labelled.where(draw < chances[F.col("lang")])
-              .select("lang", F.explode(F.array(*cuts)).alias("text")).toArrow().combine_chunks())
+              .select("lang", F.xxhash64("text").alias("key"), F.array(*cuts).alias("cuts")).dropDuplicates(["lang", "key"])
+              .select("lang", F.explode("cuts").alias("text")).toArrow().combine_chunks())
     sample = sample.sort_by([("lang", "ascending"), ("text", "ascending")]).combine_chunks()
     texts = [t.encode()[:WINDOW_BYTES].ljust(WINDOW_BYTES, b"\0") for t in sample["text"].to_pylist()]
     return train(np.frombuffer(b"".join(texts), np.uint8).reshape(-1, WINDOW_BYTES), sample["lang"].to_pylist())

@@ -257,6 +257,14 @@ def test_language_model_learns_held_out_texts(spark):
     assert got[900].lang_pred == got[901].lang_pred == "und" and all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_language_sample_takes_copies_once(spark, monkeypatch):
+    sampled = []
+    monkeypatch.setattr(language, "train", lambda windows, labels: sampled.extend(labels))
+    frame = spark.createDataFrame([("aa", "one text")] * 300 + [("aa", f"text {i}") for i in range(20)], "lang string, text string")
+    language.fit(frame, F.lit(True))
+    assert len(sampled) == 21 * language.TRAIN_WINDOWS
+
+
 def test_elias_fano_round_trip():
     rng = np.random.default_rng(1)
     for values in ([], [0], [5, 5, 5], np.sort(rng.integers(0, 10**9, 3000)), np.arange(1000), [0] * 200 + [10**12]):
