@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import (embedding_duplicates, fingerprints, language, line_templates, mixing, near_duplicates, packing,
-                        substring_index, token_files, transform_merge)
+from rillet.llm import (embedding_duplicates, fingerprints, language, language_model, line_templates, mixing,
+                        near_duplicates, packing, substring_index, token_alignment, token_files, transform_merge,
+                        vector_codes)
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -68,3 +69,20 @@ def documents_without_repeated_strings(spark: SparkSession, source_dir: str) ->
 def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the corpus as token files and read each document's place back from them."""
     return token_files.token_offsets(read_table(spark, source_dir, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with what the compression loses."""
+    return vector_codes.compress_vectors(read_table(spark, source_dir, "embeddings"))
+
+
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely a language model trained on six sevenths of the documents finds each one."""
+    return language_model.score_texts(read_table(spark, source_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = token_alignment.align_tokenizers(read_table(spark, source_dir, "documents"))
+    return token_alignment.with_pair_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))

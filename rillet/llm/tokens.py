@@ -70,6 +70,14 @@ class PieceTokenizer:
         self.id_type = np.uint16 if small else np.uint32
         self._clear()
 
+    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """The ids of each piece by itself."""
+        return [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _ends_of_pieces(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Places where texts can be cut without changing their ids."""
+        return gap_free_ends(data, find_words(data, offsets)[1])
+
     def _clear(self) -> None:
         self._table = PieceTable()
         self._ids = np.zeros(1 << 16, self.id_type)
@@ -78,7 +86,7 @@ class PieceTokenizer:
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         """Encode new pieces and append their ids to the pool."""
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        encoded = self._encode_pieces(pieces)
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         used, count = int(self._starts[self._count]), self._count + len(pieces)
         end = used + int(lengths.sum())
@@ -97,10 +105,9 @@ class PieceTokenizer:
         A null text has no ids.
         """
         data, offsets = text_buffer(texts)
-        starts, ends, _ = find_words(data, offsets)
         # A piece ends with its word; white space after the last word of a text stands alone.
         edge = np.zeros(len(data) + 1, bool)
-        edge[gap_free_ends(data, ends)] = True
+        edge[self._ends_of_pieces(data, offsets)] = True
         edge[offsets] = True
         cuts = np.flatnonzero(edge)
         begins, stops = cuts[:-1], cuts[1:]
@@ -119,7 +126,7 @@ class PieceTokenizer:
             pieces = [whole[a:b].decode("utf-8", "replace")
                       for a, b in zip(begins[new[first]].tolist(), stops[new[first]].tolist())]
             if len(distinct) > self._max_pieces:  # one enormous text
-                encoded = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+                encoded = self._encode_pieces(pieces)
                 order = np.searchsorted(distinct, hashes)
                 lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
                 pool = np.fromiter((i for ids in encoded for i in ids), self.id_type)
