@@ -5,10 +5,12 @@ filter: a count is quantised to a level (two levels per doubling), and an n-gram
 entered L times, as (n-gram, 1) to (n-gram, L). Probing level after level until one is missing
 gives the count back, in about a byte and a half per n-gram and without storing any n-gram.
 
-The filter grows with the corpus, so it is built in segments of fixed size, each by one task.
-As many segments as fit in MOST_BROADCAST bytes are replicated to all workers at a time; if
-there are more, several passes over the texts each fill in the levels that their segments know.
-Results are the same for any number of passes.
+The filter grows with the corpus, so it is built in segments of about equal size: tasks count
+the n-grams of a block of texts and send each segment its share, packed in one row. Levels of
+single words, of which there are far fewer than pairs, are replicated to all workers, and so are
+as many segments of pairs as fit in MOST_BROADCAST bytes. If there are more, texts are read in
+several passes, each of which scores the words whose pair its segments hold. Results are the
+same for any number of passes.
 
 A plain unigram score with exact counts stands beside it as a baseline.
 """
@@ -16,9 +18,11 @@ A plain unigram score with exact counts stands beside it as a baseline.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +32,8 @@ from rillet.session import checkpoint_root
 
 # Weight of the unigram probability, in words that follow a word.
 STRENGTH = 64.0
-SEGMENT_BYTES = 1 << 20
+# Bytes of text whose n-grams share a segment, on average.
+SEGMENT_TEXT = 8 << 20
 MOST_BROADCAST = 64 << 20
 # Bits of the filter per entry, and bits set by an entry (all in one 64-bit word).
 BITS_PER_ENTRY, BITS_SET = 12, 5
@@ -41,59 +46,81 @@ _LEVEL_COUNTS = np.array([1, *[c for k in range(1, 60) for c in (1 << k, 3 << (k
 _MIDDLE = np.concatenate([[0.0], np.sqrt(_LEVEL_COUNTS[:-1] * (_LEVEL_COUNTS[1:] - 1.0))])
 
 
-def level_of(count: Column) -> Column:
-    """The level of a count of 1 or more."""
-    doublings = F.floor(F.log2(count + F.lit(0.5)))  # a half keeps clear of rounding at powers of two
-    return F.greatest(F.lit(1), 2 * doublings + (2 * count >= 3 * F.pow(F.lit(2.0), doublings)).cast("int")).cast("int")
-
-
 # ---------------------------------------------------------------- the filter
 
-def _places(ngrams: np.ndarray, level: int, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where an n-gram's entry for a level lies in a segment of ``words``: a word and bits of it."""
+def _places(ngrams: np.ndarray, level: int, sizes) -> tuple[np.ndarray, np.ndarray]:
+    """Where an n-gram's entry for a level lies in a segment of that size: a word and bits of it."""
     spread = mix(ngrams + np.array([level], np.uint64) * _STEP)
     bits = np.zeros(len(spread), np.uint64)
     for i in range(BITS_SET):
         bits |= np.uint64(1) << ((spread >> np.uint64(6 * i)) & np.uint64(63))
-    return ((spread >> np.uint64(32)) % np.uint64(words)).astype(np.int64), bits
+    return (spread >> np.uint64(32)).astype(np.int64) % sizes, bits
 
 
-def _build_segment(ngrams: pa.Table, size: int) -> pa.Table:
-    """One segment of ``size`` words from all its n-grams and their levels."""
-    words = np.zeros(size, np.uint64)
-    hashes, levels = ngrams.column("ngram").to_numpy().view(np.uint64), ngrams.column("level").to_numpy()
-    for level in range(1, int(levels.max()) + 1):
-        at, bits = _places(hashes[levels >= level], level, size)
+def _filter_words(ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A filter that holds the level of each n-gram's count."""
+    levels = np.searchsorted(_LEVEL_COUNTS, counts, side="right")
+    words = np.zeros(1 + int(levels.sum()) * BITS_PER_ENTRY // 64, np.uint64)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        at, bits = _places(ngrams[levels >= level], level, len(words))
         np.bitwise_or.at(words, at, bits)
-    return pa.table({"segment": ngrams.column("segment").slice(0, 1), "words": pa.array([words.tobytes()], pa.binary())})
+    return words
 
 
-class FrequencyFilter:
-    """Some consecutive segments of a filter of ``segments`` in all."""
+def _build_segment(packed: pa.Table) -> pa.Table:
+    """One segment of the filter, and the exact counts of its single words."""
+    totals = {}
+    for length in (1, 2):
+        rows = packed.filter(pc.equal(packed.column("length"), length))
+        ngrams, which = np.unique(_unpacked(rows.column("ngrams"), np.uint64), return_inverse=True)
+        counts = np.zeros(len(ngrams), np.int64)
+        np.add.at(counts, which, _unpacked(rows.column("counts"), np.uint32))
+        totals[length] = ngrams, counts
+    single = pa.StructArray.from_arrays([pa.array(totals[1][0].view(np.int64)), pa.array(totals[1][1])], ["ngram", "n"])
+    return pa.table({"segment": packed.column("segment").slice(0, 1), **{name: pa.array([_filter_words(*totals[length]).tobytes()], pa.binary()) for name, length in (("words", 1), ("pairs", 2))},
+                     "single": pa.ListArray.from_arrays(pa.array([0, len(single)], pa.int32()), single)})
+
 
-    def __init__(self, words: np.ndarray, first: int, segments: int):
-        self._words, self._first, self._segments = words, first, segments
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-    def fill(self, ngrams: np.ndarray, levels: np.ndarray) -> None:
-        """Set the levels of those n-grams that belong to these segments."""
-        own = (ngrams.view(np.int64) % self._segments) - self._first
-        open_ = np.flatnonzero((own >= 0) & (own < len(self._words)))
+
+class FrequencyFilter:
+    """Consecutive segments from number ``first`` on, of a filter of ``segments`` in all."""
+
+    def __init__(self, words: list[np.ndarray], first: int, segments: int):
+        self._words, self._first, self._segments = np.concatenate(words), first, segments
+        self._sizes = np.array([len(w) for w in words])
+        self._starts = np.cumsum(self._sizes) - self._sizes
+
+    def holds(self, ngrams: np.ndarray) -> np.ndarray:
+        """Which n-grams belong to these segments."""
+        own = _segment_of(ngrams, self._segments) - self._first
+        return (own >= 0) & (own < len(self._sizes))
+
+    def levels(self, ngrams: np.ndarray) -> np.ndarray:
+        """The levels of n-grams that belong to these segments, 0 for unknown ones."""
+        own, levels = _segment_of(ngrams, self._segments) - self._first, np.zeros(len(ngrams), np.uint8)
+        open_ = np.arange(len(ngrams))
         level = 0
         while len(open_):
             level += 1
-            at, bits = _places(ngrams[open_], level, self._words.shape[1])
-            open_ = open_[(self._words[own[open_], at] & bits) == bits]
+            segment = own[open_]
+            at, bits = _places(ngrams[open_], level, self._sizes[segment])
+            open_ = open_[(self._words[self._starts[segment] + at] & bits) == bits]
             levels[open_] = level
+        return levels
+
+
+def _read_filter(table: DataFrame, column: str, first: int, last: int, segments: int) -> FrequencyFilter:
+    """The segments from ``first`` to before ``last``; one that is missing holds nothing."""
+    rows = table.where(F.col("segment").between(first, last - 1)).select("segment", column).toArrow()
+    held = dict(zip(rows.column("segment").to_pylist(), rows.column(column).to_pylist()))
+    return FrequencyFilter([np.frombuffer(held.get(i, bytes(8)), np.uint64) for i in range(first, last)], first, segments)
 
 
-def build_filter(counts: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> tuple[DataFrame, int]:
-    """All segments (``segment, words``) of a filter for ``ngram, n``, and their number."""
-    levels = counts.select("ngram", level_of(F.col("n")).alias("level"))
-    entries = levels.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
-    segments = 1 + entries * BITS_PER_ENTRY // (8 * segment_bytes)
-    dealt = levels.withColumn("segment", F.pmod("ngram", F.lit(segments)).cast("int"))
-    built = dealt.groupBy("segment").applyInArrow(lambda ngrams: _build_segment(ngrams, segment_bytes // 8), "segment int, words binary")
-    return built.checkpoint(), segments
+def _segment_of(ngrams: np.ndarray, segments: int) -> np.ndarray:
+    return (ngrams % np.uint64(segments)).astype(np.int64)
 
 
 # ---------------------------------------------------------------- texts
@@ -116,59 +143,54 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return mix(np.roll(tokens, 1) * _STEP + tokens)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word and each pair of words occurs in a block of texts."""
+def _count(batches: Iterator[pa.RecordBatch], segments: int) -> Iterator[pa.RecordBatch]:
+    """How often each word and each pair of words occurs in a block of texts, packed by segment."""
     for block in row_blocks(batches, max_bytes=4 << 20):
         tokens, _ = _tokens(block.column("text"))
         for length, ngrams in ((1, tokens), (2, _pairs(tokens))):
             ngrams, counts = np.unique(ngrams, return_counts=True)
+            order = np.argsort(_segment_of(ngrams, segments), kind="stable")
+            ngrams, counts = ngrams[order], counts[order].astype(np.uint32)
+            own, first = np.unique(_segment_of(ngrams, segments), return_index=True)
+            edges = np.append(first, len(ngrams)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ngrams.view(np.int64)), pa.array(np.full(len(ngrams), length, np.int32)), pa.array(counts)],
-                names=["ngram", "length", "n"])
+                [pa.array(own.astype(np.int32)), pa.array(np.full(len(own), length, np.int32)),
+                 *[pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(edges * x.itemsize), pa.py_buffer(x)])
+                   for x in (ngrams, counts)]], names=["segment", "length", "ngrams", "counts"])
 
 
-def _fill_levels(block: pa.RecordBatch, tokens: np.ndarray, offsets: np.ndarray, known: FrequencyFilter) -> np.ndarray:
-    """Levels of each token and of its pair, continuing those of earlier passes."""
-    earlier = text_buffer(block.column("levels"))[0]
-    levels = earlier.reshape(-1, 2).copy() if len(earlier) else np.zeros((len(tokens), 2), np.uint8)
-    for column, ngrams in enumerate((tokens, _pairs(tokens))):
-        known.fill(ngrams, levels[:, column])
-    return levels
-
-
-def _level_pass(batches: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch]:
+def _model_scores(batches: Iterator[pa.RecordBatch], vocabulary, known, total: int, distinct: int) -> Iterator[pa.RecordBatch]:
+    """Per text: the log10 probabilities of those words whose pair the filter ``known`` holds."""
     for block in row_blocks(batches):
         tokens, offsets = _tokens(block.column("text"))
-        levels = _fill_levels(block, tokens, offsets, known.value)
-        filled = pa.array([levels[a:b].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], pa.binary())
-        yield pa.RecordBatch.from_arrays([*block.columns[:-1], filled], names=block.schema.names)
-
-
-def _score(batches: Iterator[pa.RecordBatch], known, common, total: int, distinct: int) -> Iterator[pa.RecordBatch]:
-    """Per text: the model's score, what common words add to the baseline, and its other words."""
+        pairs = _pairs(tokens)
+        own = known.value.holds(pairs)
+        single = _MIDDLE[vocabulary.value.levels(tokens)]
+        before = np.roll(single, 1)[own]  # the last token of a block is an end, like the one before its first
+        pair, single = _MIDDLE[known.value.levels(pairs[own])], single[own]
+        logs = np.zeros(len(tokens))
+        logs[own] = np.log10((np.minimum(pair, before) + STRENGTH * (single + 1) / (total + distinct + 1)) / (before + STRENGTH))
+        yield pa.RecordBatch.from_arrays([*block.columns[:2], pa.array(np.add.reduceat(logs, offsets[:-1]))],
+                                         names=["same_a", "same_b", "part"])
+
+
+def _exact_counts(batches: Iterator[pa.RecordBatch], common) -> Iterator[pa.RecordBatch]:
+    """Per text: its tokens, the common ones among them with their summed logarithms, and all others."""
     common_words, common_logs = common.value
     for block in row_blocks(batches):
         tokens, offsets = _tokens(block.column("text"))
         rows = np.repeat(np.arange(block.num_rows), np.diff(offsets))
-        levels = _fill_levels(block, tokens, offsets, known.value)
-        single, pair = _MIDDLE[levels[:, 0]], _MIDDLE[levels[:, 1]]
-        before = np.roll(single, 1)  # the last token of a block is an end, like the one before its first
-        chance = (np.minimum(pair, before) + STRENGTH * (single + 1) / (total + distinct + 1)) / (before + STRENGTH)
-        score = np.add.reduceat(np.log10(chance), offsets[:-1])  # every text has an end
-
         words, which = np.unique(tokens, return_inverse=True)
-        at = np.minimum(np.searchsorted(common_words, words), max(len(common_words) - 1, 0))
-        found = common_words[at] == words if len(common_words) else np.zeros(len(words), bool)
-        logs = np.where(found, common_logs[at], 0.0) if len(common_words) else np.zeros(len(words))
-        is_found = found[which]
+        at = np.searchsorted(common_words[:-1], words)
+        found = common_words[at] == words
+        logs, is_found = np.where(found, common_logs[at], 0.0), found[which]
         other, times = np.unique(rows[~is_found] * len(words) + which[~is_found], return_counts=True)
         edges = np.searchsorted(other, np.arange(block.num_rows + 1) * len(words)).astype(np.int32)
         rest = pa.StructArray.from_arrays([pa.array(words[other % len(words)].view(np.int64)), pa.array(times)], ["ngram", "times"])
         yield pa.RecordBatch.from_arrays(
-            [block.column("doc_id"), block.column("held_out"), pa.array(np.diff(offsets)),
-             pa.array(np.bincount(rows[is_found], minlength=block.num_rows)),
-             pa.array(np.add.reduceat(logs[which], offsets[:-1])), pa.array(score), pa.ListArray.from_arrays(pa.array(edges), rest)],
-            names=["doc_id", "held_out", "n_tokens", "known", "logs", "score", "rest"])
+            [*block.columns[:4], pa.array(np.diff(offsets)), pa.array(np.bincount(rows[is_found], minlength=block.num_rows)),
+             pa.array(np.add.reduceat(logs[which], offsets[:-1])), pa.ListArray.from_arrays(pa.array(edges), rest)],
+            names=["same_a", "same_b", "doc_id", "held_out", "n_tokens", "known", "logs", "rest"])
 
 
 def held_out(doc_id: Column) -> Column:
@@ -176,7 +198,7 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 7 == 2
 
 
-def score_texts(documents: DataFrame, most_broadcast: int = MOST_BROADCAST, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
+def score_texts(documents: DataFrame, most_broadcast: int = MOST_BROADCAST, segment_text: int = SEGMENT_TEXT) -> DataFrame:
     """Log10 probabilities of all texts under a model of those that are not held out.
 
     Returns per row of ``documents`` (``doc_id, text``): ``doc_id``, ``held_out``, ``n_tokens``
@@ -187,38 +209,43 @@ def score_texts(documents: DataFrame, most_broadcast: int = MOST_BROADCAST, segm
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), held_out(F.col("doc_id")).alias("held_out"),
+    # Two hashes of a row tell which rows are equal, so that each pass can name the rows it scores.
+    texts = documents.select(*[F.xxhash64(F.lit(seed), "doc_id", "text").alias(name) for seed, name in enumerate(("same_a", "same_b"))],
+                             F.col("doc_id").cast("long").alias("doc_id"), held_out(F.col("doc_id")).alias("held_out"),
                              F.coalesce("text", F.lit("")).alias("text"))
-    counts = (texts.where(~F.col("held_out")).select("text").mapInArrow(_count, "ngram long, length int, n long")
-              .groupBy("ngram", "length").agg(F.sum("n").alias("n")).checkpoint())
-    words = counts.where("length = 1").select("ngram", "n")
+    learned = texts.where(~F.col("held_out")).select("text")
+    segments = 1 + (learned.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // segment_text
+    table = (learned.mapInArrow(lambda batches: _count(batches, segments), "segment int, length int, ngrams binary, counts binary")
+             .groupBy("segment").applyInArrow(_build_segment, "segment int, words binary, pairs binary, single array<struct<ngram: bigint, n: bigint>>")
+             .checkpoint())
+    words = table.select(F.explode("single").alias("word")).select("word.*")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = words.where(is_common(F.col("n"), total)).orderBy(F.col("ngram")).toArrow()
+    frequent = words.where(is_common(F.col("n"), total)).toArrow()
     hashes = frequent.column("ngram").to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    common = spark.sparkContext.broadcast((hashes[order], np.log10(frequent.column("n").to_numpy() + 1.0)[order]))
+    common = spark.sparkContext.broadcast((np.append(hashes[order], np.uint64(0)),
+                                           np.append(np.log10(frequent.column("n").to_numpy() + 1.0)[order], 0.0)))
+    counted = texts.mapInArrow(lambda batches: _exact_counts(batches, common),
+                               "same_a long, same_b long, doc_id long, held_out boolean, n_tokens long, known long, logs double, "
+                               "rest array<struct<ngram: bigint, times: bigint>>")
+    scored = counted.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    common.destroy()
 
-    table, segments = build_filter(counts, segment_bytes)
-    step = max(1, most_broadcast // segment_bytes)
-    texts = texts.withColumn("levels", F.lit(None).cast("binary"))
+    vocabulary = spark.sparkContext.broadcast(_read_filter(table, "words", 0, segments, segments))
+    largest = table.agg(F.max(F.octet_length("pairs"))).first()[0] or 8
+    step, parts = max(1, most_broadcast // largest), []
     for first in range(0, segments, step):
-        last = min(first + step, segments)
-        held = np.zeros((last - first, segment_bytes // 8), np.uint64)
-        rows = table.where(F.col("segment").between(first, last - 1)).toArrow()
-        for segment, words_of in zip(rows.column("segment").to_pylist(), rows.column("words")):
-            held[segment - first] = np.frombuffer(words_of.as_buffer(), np.uint64)
-        known = spark.sparkContext.broadcast(FrequencyFilter(held, first, segments))
-        if last < segments:
-            texts = texts.mapInArrow(lambda batches, known=known: _level_pass(batches, known), texts.schema).checkpoint()
-            known.destroy()
-    scored = (texts.mapInArrow(lambda batches: _score(batches, known, common, total, distinct),
-                               "doc_id long, held_out boolean, n_tokens long, known long, logs double, score double, "
-                               "rest array<struct<ngram: bigint, times: bigint>>")
-              .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
+        known = spark.sparkContext.broadcast(_read_filter(table, "pairs", first, min(first + step, segments), segments))
+        found = texts.select("same_a", "same_b", "text").mapInArrow(
+            lambda batches, known=known: _model_scores(batches, vocabulary, known, total, distinct), "same_a long, same_b long, part double")
+        parts.append(found.groupBy("same_a", "same_b").agg(F.min("part").alias("part")).checkpoint())
+        known.destroy()
+    vocabulary.destroy()
+    scores = reduce(DataFrame.unionByName, parts).groupBy("same_a", "same_b").agg(F.sum("part").alias("score"))
     rest = scored.select("_row", F.explode("rest").alias("word")).select("_row", "word.*")
     rare = rest.join(words.where(~is_common(F.col("n"), total)), "ngram")
     rare = rare.groupBy("_row").agg(F.sum("times").alias("_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("_logs"))
     base = F.col("logs") + F.coalesce("_logs", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
-    return (scored.join(rare, "_row", "left")
+    return (scored.join(rare, "_row", "left").join(scores, ["same_a", "same_b"])
             .select("doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score"))

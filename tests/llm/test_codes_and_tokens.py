@@ -118,11 +118,11 @@ def exact_scores(rows: list[tuple]) -> list[tuple]:
     return sorted(result, key=str)
 
 
-@pytest.mark.parametrize("segments_at_once", [64, 1])
-def test_scores_match_exact_counts(spark, segments_at_once):
+@pytest.mark.parametrize("most_broadcast", [1 << 20, 10_000])
+def test_scores_match_exact_counts(spark, most_broadcast):
     rows = [*made_up_rows(), *made_up_rows()[:4], (None, "a b c", *made_up_rows()[0][2:]), (9999, "Tree " * 200_000, *made_up_rows()[0][2:])]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    found = language_model.score_texts(docs, most_broadcast=segments_at_once << 12, segment_bytes=1 << 12)
+    found = language_model.score_texts(docs, most_broadcast=most_broadcast, segment_text=1 << 18)
     got, want = sorted(map(tuple, found.collect()), key=str), exact_scores(rows)
     assert [g[:5] for g in got] == [w[:5] for w in want]
     np.testing.assert_allclose([g[5] for g in got], [w[5] for w in want], rtol=1e-9)
