@@ -21,6 +21,7 @@ from rillet.jobs.plays import stage_period
 from rillet.operators import quality
 from rillet.plans import music as M
 from rillet.session import new_work_folder
+from rillet.sinks.versions import VersionedTable, bucket_of, load_tables, rewrite_by_key
 from rillet.sources.files import read_source_table
 
 
@@ -170,43 +171,41 @@ def _insert_new_keys(spark: SparkSession, path: str, first_rows: DataFrame, key:
     return spark.read.parquet(path)
 
 
+# Buckets of the users tables; a load rewrites only those that hold its users.
+USER_BUCKETS = 16
+
+
 def load_music_month(spark: SparkSession, catalog: DataFrame, log: DataFrame, run_month: dt.date,
-                     out: str, strict: bool = False) -> DataFrame:
+                     out: str, strict: bool = False, user_buckets: int = USER_BUCKETS) -> DataFrame:
     """Load one month of the log into the star under ``out``; returns the check report.
 
-    Stages only the month's files, replaces only that month's songplays partition
-    (``log_year``/``log_month`` of the files, so late rows stay with their file),
-    and insert-ignores songs and artists. Each month's first and last play per user is a
-    partition of ``user_months``; users are derived from all of them, so a users table lost
-    in a failed write is whole again after the next load. Rerunning a month changes nothing.
+    Stages only the month's files, and insert-ignores songs and artists. Songplays and play times
+    are parts named by the month of their files, so late rows stay with their file and a month that
+    is loaded again withdraws what its earlier delivery had (read them with ``songplays_table`` and
+    ``time_table``). Each month's first and last play per user is kept; users are derived from those
+    of all months, in the buckets whose users the month has or had. Rerunning a month changes nothing.
     """
     staged = stage_period(log, run_month)
     sinks.write_parquet(staged, f"{out}/staging_events")
     staged = spark.read.parquet(f"{out}/staging_events")
+    play_rows = M.plays(staged)
 
     songs = _insert_new_keys(spark, f"{out}/songs", M.songs_dim(catalog), ["song_id"])
     artists = _insert_new_keys(spark, f"{out}/artists", M.artists_dim(catalog), ["artist_id"])
 
-    month_tag = run_month.year * 100 + run_month.month
+    month, month_tag = f"{run_month:%Y-%m}", run_month.year * 100 + run_month.month
     fact = M.songplays_exact(staged, songs, artists, start=0)
     fact = fact.withColumns({
         "songplay_id": F.lit(month_tag).cast("long") * F.lit(1 << 44) + F.col("songplay_id"),
         "log_year": F.lit(run_month.year), "log_month": F.lit(run_month.month)})
-    sinks.write_partitioned(fact, f"{out}/songplays", ["log_year", "log_month"],
-                            only_written_partitions=True)
-
-    state = _user_state(M.plays(staged)).withColumns(
-        {"log_year": F.lit(run_month.year), "log_month": F.lit(run_month.month)})
-    sinks.write_partitioned(state, f"{out}/user_months", ["log_year", "log_month"], only_written_partitions=True)
-    sinks.write_parquet(merge_users(spark.read.parquet(f"{out}/user_months")), f"{out}/users")
-
-    month = (F.col("log_year") == run_month.year) & (F.col("log_month") == run_month.month)
-    tables = {"songplays": spark.read.parquet(f"{out}/songplays").where(month), "users": spark.read.parquet(f"{out}/users"),
-              "songs": songs, "artists": artists}
-    checks = [quality.not_empty("songplays"), quality.no_nulls("songplays", "songplay_id"),
-              quality.not_empty("users"), quality.no_nulls("users", "user_id"),
-              quality.not_empty("songs"), quality.no_nulls("songs", "song_id"),
-              quality.not_empty("artists"), quality.no_nulls("artists", "artist_id")]
+    songplays, time = VersionedTable(spark, f"{out}/songplays"), VersionedTable(spark, f"{out}/time")
+    songplays.replace_part(month, fact)
+    time.replace_part(month, M.time_dim(play_rows))
+    users = _update_users(spark, play_rows, month_tag, out, user_buckets)
+
+    tables = {"songplays": songplays.read([month]), "time": time.read([month]), "users": users, "songs": songs, "artists": artists}
+    keys = {"songplays": "songplay_id", "time": "start_time", "users": "user_id", "songs": "song_id", "artists": "artist_id"}
+    checks = [check for table, key in keys.items() for check in (quality.not_empty(table), quality.no_nulls(table, key))]
     report = quality.run_checks(tables, checks)
     sinks.write_parquet(report.withColumn("run_month", F.lit(run_month)),
                         f"{out}/check_reports/run_month={run_month.isoformat()}")
@@ -215,13 +214,42 @@ def load_music_month(spark: SparkSession, catalog: DataFrame, log: DataFrame, ru
     return report
 
 
+def _update_users(spark: SparkSession, play_rows: DataFrame, month_tag: int, out: str, buckets: int) -> DataFrame:
+    """Replace a month's first and last plays per user, and derive its users anew."""
+    months, users = VersionedTable(spark, f"{out}/user_months"), VersionedTable(spark, f"{out}/users")
+    state = _user_state(play_rows).withColumn("month_tag", F.lit(month_tag)).checkpoint()
+    keys, known = state.select("user_id"), months.read()
+    if known is not None:  # users whom only an earlier delivery of the month had
+        keys = keys.unionByName(known.where(F.col("month_tag") == month_tag).select("user_id"))
+
+    def with_month(stored: DataFrame | None) -> DataFrame:
+        return state if stored is None else stored.where(F.col("month_tag") != month_tag).unionByName(state)
+
+    touched = rewrite_by_key(months, keys, with_month, buckets)
+    if users.version().number == 0:  # new or lost: derive all of them
+        touched = list(range(buckets))
+    merged = merge_users(months.read([str(bucket) for bucket in touched]))
+    users.replace_buckets(merged.withColumn("_bucket", bucket_of(["user_id"], buckets)), "_bucket", touched)
+    return users.read()
+
+
 def users_table(spark: SparkSession, out: str) -> DataFrame:
     """The merged users with the time of their latest play."""
-    return (spark.read.parquet(f"{out}/users")
+    return (sinks.read_table(spark, f"{out}/users")
             .select("user_id", "first_name", "last_name", "gender", "level",
                     from_epoch_millis("last_ts").alias("last_seen")))
 
 
+def songplays_table(spark: SparkSession, out: str) -> DataFrame:
+    """The songplays of all loaded months."""
+    return sinks.read_table(spark, f"{out}/songplays")
+
+
+def time_table(spark: SparkSession, out: str) -> DataFrame:
+    """The time dimension: every play time of the loaded months once."""
+    return sinks.read_table(spark, f"{out}/time").distinct()
+
+
 MONTH_LOAD_ORDER = (dt.date(2018, 12, 1), dt.date(2018, 10, 1), dt.date(2018, 11, 1), dt.date(2018, 11, 1))
 
 
@@ -275,7 +303,7 @@ def music_star_staged_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Warehouse-style build; returns its songplays."""
     catalog, log = _inputs(spark, source_dir)
     paths = build_music_staged(catalog, log, new_work_folder(spark, "music-staged"))
-    return spark.read.parquet(paths["songplays"])
+    return sinks.read_table(spark, paths["songplays"])
 
 
 STAGED_SONGPLAYS_WITHOUT_IDS_SQL = """
@@ -294,23 +322,25 @@ HOURLY_CHECKS = [
 ]
 
 
-def load_music_scheduled(catalog: DataFrame, log: DataFrame, out: str,
-                         strict: bool = False) -> DataFrame:
+def load_music_scheduled(catalog: DataFrame, log: DataFrame, out: str, strict: bool = False,
+                         run_id: str | None = None) -> DataFrame:
     """Stage events and songs, append hashed-key songplays, truncate and reload the
-    dimensions, then run the six checks; ``users`` has no check and is flagged."""
+    dimensions, then run the six checks; ``users`` has no check and is flagged.
+
+    Tables that a load with the same ``run_id`` has already finished are left alone, so a
+    scheduler may repeat a run that failed halfway."""
     spark = log.sparkSession
     sinks.write_parquet(log, f"{out}/staging_events")
     sinks.write_parquet(catalog, f"{out}/staging_songs")
     events = spark.read.parquet(f"{out}/staging_events")
     records = spark.read.parquet(f"{out}/staging_songs")
-    sinks.load_fact(M.songplays_whole_seconds(events, records), f"{out}/songplays", truncate=False)
+    sinks.load_fact(M.songplays_whole_seconds(events, records), f"{out}/songplays", run_id=run_id)
     play_rows = M.plays(events)
-    sinks.load_dimension(M.users_per_level(play_rows), f"{out}/users")
-    sinks.load_dimension(M.songs_distinct(records), f"{out}/songs")
-    sinks.load_dimension(M.artists_distinct(records), f"{out}/artists")
-    sinks.load_dimension(M.time_dim(play_rows, "s", "sunday"), f"{out}/time")
-    tables = {n: spark.read.parquet(f"{out}/{n}") for n in
-              ("staging_events", "staging_songs", "time", "songs", "artists", "songplays", "users")}
+    for name, rows in (("users", M.users_per_level(play_rows)), ("songs", M.songs_distinct(records)),
+                       ("artists", M.artists_distinct(records)), ("time", M.time_dim(play_rows, "s", "sunday"))):
+        sinks.load_dimension(rows, f"{out}/{name}", run_id=run_id)
+    tables = {"staging_events": events, "staging_songs": records}
+    tables |= {n: sinks.read_table(spark, f"{out}/{n}") for n in ("time", "songs", "artists", "songplays", "users")}
     checks = [quality.not_empty(t) if c == "not_empty" else quality.no_nulls(t, col)
               for t, c, col in HOURLY_CHECKS]
     report = quality.run_checks(tables, checks)
@@ -345,6 +375,14 @@ UNION ALL SELECT 'songplays', 'no_nulls', count_if(id IS NULL), count_if(id IS N
 UNION ALL SELECT 'users', 'unchecked', NULL, NULL"""
 
 
+def load_music_run(songplays: DataFrame, songs: DataFrame, out: str, run_id: str) -> dict[str, str]:
+    """Append a run's songplays and replace the songs, each exactly once however often the run is
+    started. Returns per table 'loaded', 'skipped' (already finished) or 'failed'; a failed table
+    keeps the rows it had."""
+    return load_tables({"songplays": lambda: sinks.load_fact(songplays, f"{out}/songplays", run_id=run_id),
+                        "songs": lambda: sinks.load_dimension(songs, f"{out}/songs", run_id=run_id)})
+
+
 # ---------------------------------------------------------------- load modes
 
 def fact_append_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -357,7 +395,7 @@ def fact_append_load(spark: SparkSession, source_dir: str) -> DataFrame:
         path = f"{out}/{mode}"
         sinks.load_fact(fact, path, truncate=truncate)
         sinks.load_fact(fact, path, truncate=truncate)
-        rows.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+        rows.append(sinks.read_table(spark, path).agg(F.count(F.lit(1)).alias("rows"))
                     .select(F.lit(mode).alias("mode"), "rows"))
     return rows[0].unionByName(rows[1])
 
@@ -376,7 +414,7 @@ def dimension_truncate_load(spark: SparkSession, source_dir: str) -> DataFrame:
         path = f"{out}/{mode}"
         sinks.load_dimension(songs, path, truncate=truncate)
         sinks.load_dimension(songs, path, truncate=truncate)
-        rows.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+        rows.append(sinks.read_table(spark, path).agg(F.count(F.lit(1)).alias("rows"))
                     .select(F.lit(mode).alias("mode"), "rows"))
     return rows[0].unionByName(rows[1])
 

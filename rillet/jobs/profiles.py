@@ -7,8 +7,6 @@ names.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -23,7 +21,7 @@ from rillet.jobs.environment import (CLEAN_AIR_QUALITY_SQL, CLEAN_DROUGHTS_SQL,
                                      CLEAN_TEMPERATURES_SQL, CLEAN_WILDFIRES_SQL)
 from rillet.schemas import FIRE_RECORDS, SOURCE_SCHEMAS
 from rillet.session import new_work_folder
-from rillet.sources.files import read_source_table
+from rillet.sources.files import read_source_table, sql_on_views
 
 MISSING_TABLES = ["air_samples", "fire_records", "drought_reports", "state_temperatures"]
 RAW_TABLES = ["song_catalog", "listen_log", "log_lines", "daily_events", "fire_records",
@@ -172,13 +170,11 @@ AQI_INT_MEAN_BY_STATE_YEAR_SQL = """SELECT state_name, CAST(year(date_of_last_ch
 
 
 def sql_over_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """An analyst's SQL over a registered view: air rows per state and year."""
-    view = "air_rows_" + uuid.uuid4().hex[:12]
-    _t(spark, source_dir, "air_samples").createOrReplaceTempView(view)
-    return spark.sql(f"""
+    """An analyst's SQL over a source: air rows per state and year."""
+    return sql_on_views(spark, """
         SELECT state_name, year(to_date(date_local)) AS year, count(*) AS rows
-        FROM {view} GROUP BY state_name, year(to_date(date_local))
-        ORDER BY rows DESC, state_name, year""")
+        FROM {air} GROUP BY state_name, year(to_date(date_local))
+        ORDER BY rows DESC, state_name, year""", air=_t(spark, source_dir, "air_samples"))
 
 
 SQL_OVER_VIEWS_SQL = """SELECT state_name, CAST(year(CAST(date_local AS DATE)) AS INTEGER) AS year,
@@ -363,7 +359,9 @@ def missing_temperature_dates(spark: SparkSession, source_dir: str) -> DataFrame
     """First-of-month dates between the home country's first and last month that a state
     lacks (rows with a NULL temperature count as present)."""
     h = _home(spark, source_dir).select("State", "dt")
-    bounds = h.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).withColumn("_one", F.lit(1))
+    # The first day of a month on or after the smallest date.
+    first = F.date_add(F.last_day(F.date_add(F.min("dt"), -1)), 1)
+    bounds = h.agg(first.alias("lo"), F.max("dt").alias("hi")).where("lo <= hi").withColumn("_one", F.lit(1))
     states = h.select("State").distinct().withColumn("_one", F.lit(1))
     expected = (states.join(F.broadcast(bounds), "_one")
                 .select("State", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("dt")))

@@ -2,14 +2,20 @@
 
 Writers replace the dataset at the path they are given (``overwrite``) unless a
 mode says otherwise; partitioned writes can replace only the partitions present
-in the new data (dynamic partition overwrite). Loads that must read the table
-they replace (merges) compute the new table first and write it to a new path.
+in the new data (dynamic partition overwrite). Loads of facts and dimensions publish
+their rows as a whole, so that readers never see a table half written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from rillet.sinks.versions import VersionedTable
+
+# Table property that lists the columns which may not be NULL.
+_REQUIRED = "rillet.required"
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -53,16 +59,27 @@ def write_csv_quoted(df: DataFrame, path: str, quote_all: bool = True, single_fi
     return path
 
 
-def load_fact(df: DataFrame, path: str, truncate: bool = False) -> str:
-    """Append a query result to a fact table, emptying it first when ``truncate``."""
-    df.write.mode("overwrite" if truncate else "append").parquet(path)
-    return path
+def load_fact(df: DataFrame, path: str, truncate: bool = False, run_id: str | None = None) -> bool:
+    """Append a query result to a fact table, or replace the table's rows when ``truncate``.
 
+    Readers (``read_table``) see a load as a whole or not at all. A load whose ``run_id`` is
+    already finished changes nothing; returns whether anything was loaded."""
+    table = VersionedTable(df.sparkSession, path)
+    return table.replace(df, run_id) if truncate else table.append(df, run_id)
+
+
+def load_dimension(df: DataFrame, path: str, truncate: bool = True, run_id: str | None = None) -> bool:
+    """Reload a dimension: replace its rows (default) or append when ``truncate`` is false.
+    As with ``load_fact``, a failed load leaves the rows as they were."""
+    return load_fact(df, path, truncate, run_id)
 
-def load_dimension(df: DataFrame, path: str, truncate: bool = True) -> str:
-    """Reload a dimension: replace its rows (default) or append when ``truncate`` is false."""
-    df.write.mode("overwrite" if truncate else "append").parquet(path)
-    return path
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """What finished loads left in a fact or dimension table."""
+    rows = VersionedTable(spark, path).read()
+    if rows is None:
+        raise FileNotFoundError(f"nothing was loaded to {path} yet")
+    return rows
 
 
 def write_keyed_table(df: DataFrame, table: str, path: str, key: list[str], sort: list[str],
@@ -86,7 +103,9 @@ def reset_tables(spark: SparkSession, namespace: str, tables: dict[str, StructTy
     ``create``: create the namespace and any missing table; ``truncate``: empty every table;
     ``drop``: drop the tables with their data, and the namespace. The catalog manages the
     tables in the namespace's own folder ``<location>/<namespace>.db``, so nothing else in
-    ``location`` is touched. Returns the tables of the namespace afterwards.
+    ``location`` is touched. A field's metadata may name the SQL ``default`` that its column
+    takes when an insert leaves it out; fields that are not nullable are kept so by
+    ``insert_rows``. Returns the tables of the namespace afterwards.
     """
     if mode == "drop":
         for name in tables:
@@ -95,8 +114,26 @@ def reset_tables(spark: SparkSession, namespace: str, tables: dict[str, StructTy
         return []
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location.rstrip('/')}/{namespace}.db'")
     for name, schema in tables.items():
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({cols}) USING parquet")
+        required = ",".join(f.name for f in schema.fields if not f.nullable)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({', '.join(map(_column, schema.fields))}) USING parquet "
+                  f"TBLPROPERTIES ('{_REQUIRED}' = '{required}')")
         if mode == "truncate":
             spark.sql(f"TRUNCATE TABLE `{namespace}`.`{name}`")
-    return sorted(t.name for t in spark.catalog.listTables(namespace))
+    return sorted(t.name for t in spark.catalog.listTables(namespace) if not t.isTemporary)
+
+
+def _column(field: StructField) -> str:
+    default = field.metadata.get("default")
+    return f"`{field.name}` {field.dataType.simpleString()}" + (f" DEFAULT {default}" if default is not None else "")
+
+
+def insert_rows(df: DataFrame, table: str) -> None:
+    """Insert rows into a catalog table by column name. Columns that ``df`` lacks take the table's
+    defaults; a NULL in a column that may not be NULL fails the insert, which then adds nothing."""
+    spark = df.sparkSession
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    required = [c for c in properties.get(_REQUIRED, "").split(",") if c in df.columns]
+    checked = df.withColumns({c: F.coalesce(c, F.raise_error(F.lit(f"{table}.{c} may not be NULL")).cast(df.schema[c].dataType))
+                              for c in required})
+    names = ", ".join(f"`{c}`" for c in df.columns)
+    spark.sql(f"INSERT INTO {table} ({names}) SELECT {names} FROM {{rows}}", rows=checked)

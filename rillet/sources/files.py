@@ -113,7 +113,6 @@ def stage_files(spark: SparkSession, template: str, run_date, schema: StructType
 
 
 def sql_on_views(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
-    """Register each frame as a temporary view under its keyword name and run ``query``."""
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(query)
+    """Run ``query``, in which ``{name}`` stands for the frame given under that keyword. No view
+    stays in the session, and none of the user's is replaced."""
+    return spark.sql(query, **frames)

@@ -30,7 +30,7 @@ def test_month_load_is_idempotent_and_keeps_latest_level(spark, scratch):
         music_loads.load_music_month(spark, catalog, log, month, scratch, strict=True)
     users = music_loads.users_table(spark, scratch).collect()
     assert [(r["user_id"], r["first_name"], r["level"]) for r in users] == [(1, "Ann", "paid")]
-    plays = spark.read.parquet(f"{scratch}/songplays")
+    plays = music_loads.songplays_table(spark, scratch)
     assert plays.count() == 3
     assert plays.select("songplay_id").distinct().count() == 3
     assert plays.where(F.col("song_id").isNotNull()).count() == 2
