@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet import sinks
+from rillet.functions.text import clean_county
 from rillet.jobs.environment import ANNUAL_REPORT_SQL, Sources, build_environment, load_sources
 from rillet.jobs.profiles import TEMPERATURE_GAP_FILL_SQL
 from rillet.operators.joins import bounded_broadcast
@@ -143,3 +144,86 @@ def annual_report_refresh(spark: SparkSession, source_dir: str, changed: date =
 
 
 ANNUAL_REPORT_REFRESH_SQL = ANNUAL_REPORT_SQL
+
+
+# ---------------------------------------------------------------- fires and droughts
+
+DROUGHT_CLASSES = ["D0", "D1", "D2", "D3", "D4"]
+
+
+def fires_by_drought(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and size of each state's fires by the drought last reported for their county.
+
+    The drought is the deepest class that covers any of the county: 'none' if none does, and
+    'unknown' for a fire without an earlier report. Fires are added up per county and day, and
+    reports to the deepest class per county and week, before they meet in day order."""
+    fires = (E.decode_fire_dates(read_source_table(spark, source_dir, "fire_records"))
+             .groupBy(F.col("STATE").alias("state"), F.col("COUNTY").alias("county"), F.col("DISCOVERY_DATE_converted").alias("day"))
+             .agg(F.count("*").alias("fires"), F.sum("FIRE_SIZE").alias("acres")))
+    deepest = F.greatest(*[F.when(F.col(c) > 0, i + 1).otherwise(0) for i, c in enumerate(DROUGHT_CLASSES)])
+    reports = (read_source_table(spark, source_dir, "drought_reports")
+               .groupBy("state", clean_county("county").alias("county"), F.col("validStart").alias("day"))
+               .agg(F.max(deepest).alias("depth")).where("state IS NOT NULL AND county IS NOT NULL AND day IS NOT NULL"))
+    # Rows of the same day count as well: a window over a range takes in all of them.
+    before = Window.partitionBy("state", "county").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    report = F.when(F.col("state").isNotNull() & F.col("county").isNotNull() & F.col("day").isNotNull(),
+                    F.max(F.when(F.col("depth").isNotNull(), F.struct(F.col("day").alias("start"), "depth"))).over(before))
+    matched = (fires.unionByName(reports, allowMissingColumns=True).withColumn("report", report).where("fires IS NOT NULL")
+               .withColumn("age", F.date_diff("day", "report.start") * F.col("fires")))
+    names = F.array(*[F.lit(name) for name in ("none", *DROUGHT_CLASSES)])
+    drought = F.coalesce(F.get(names, F.col("report.depth")), F.lit("unknown"))
+    return (matched.groupBy("state", drought.alias("drought"))
+            .agg(F.sum("fires").alias("fires"), F.sum("acres").alias("acres"), (F.sum("age") / F.sum("fires")).alias("report_age")))
+
+
+FIRES_BY_DROUGHT_SQL = """
+WITH f AS (SELECT STATE AS state, COUNTY AS county, FIRE_SIZE,
+                  DATE '1970-01-01' + CAST(floor(DISCOVERY_DATE - 2440587.5) AS INTEGER) AS day FROM fire_records),
+r AS (SELECT state, trim(replace(county, ' County', '')) AS county, CAST(validStart AS DATE) AS start,
+             max(CASE WHEN D4 > 0 THEN 5 WHEN D3 > 0 THEN 4 WHEN D2 > 0 THEN 3 WHEN D1 > 0 THEN 2 WHEN D0 > 0 THEN 1 ELSE 0 END) AS depth
+      FROM drought_reports GROUP BY ALL)
+SELECT f.state, coalesce(['none', 'D0', 'D1', 'D2', 'D3', 'D4'][r.depth + 1], 'unknown') AS drought, count(*) AS fires,
+       sum(f.FIRE_SIZE) AS acres, avg(CAST(f.day - r.start AS DOUBLE)) AS report_age
+FROM f ASOF LEFT JOIN r ON f.state = r.state AND f.county = r.county AND f.day >= r.start GROUP BY 1, 2"""
+
+
+# ---------------------------------------------------------------- fire outlook
+
+# Weight of a year against the following one, and of the common seasons against a state's own.
+YEAR_WEIGHT, COMMON_SEASONS = 0.95, 200.0
+
+
+def forecast_fires(fires: DataFrame, year: int) -> DataFrame:
+    """Expected fires per state and month of ``year``, learned from the fires of earlier years.
+
+    ``fires`` has ``state, day``. A state's yearly number is the mean of its years, later ones
+    weighing more. It is spread over the months as the state's own fires were, blended with the
+    seasons of all states so that states with few fires get sensible ones too."""
+    past = (fires.where(F.col("day") < F.lit(date(year, 1, 1))).groupBy("state", F.year("day").alias("year"), F.month("day").alias("month"))
+            .agg(F.count("*").alias("n")))
+    first = past.agg(F.min("year").alias("first"))  # one row
+    weight = F.pow(F.lit(YEAR_WEIGHT), F.lit(year - 1) - F.col("year"))
+    all_weights = (1 - F.pow(F.lit(YEAR_WEIGHT), F.lit(year) - F.col("first"))) / (1 - YEAR_WEIGHT)
+    states = past.groupBy("state").agg(F.sum("n").alias("fires"), F.sum(F.col("n") * weight).alias("weighted"))
+    states = states.join(F.broadcast(first)).select("state", "fires", (F.col("weighted") / all_weights).alias("yearly"),
+                                                    F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    own = past.groupBy("state", "month").agg(F.sum("n").alias("own"))
+    common = past.groupBy("month").agg(F.sum("n").alias("common"))
+    total = past.agg(F.sum("n").alias("total"))
+    share = ((F.coalesce("own", F.lit(0)) + COMMON_SEASONS * F.coalesce("common", F.lit(0)) / F.col("total"))
+             / (F.col("fires") + COMMON_SEASONS))
+    matched = F.col("states.state").eqNullSafe(F.col("own.state")) & (F.col("states.month") == F.col("own.month"))
+    return (states.alias("states").join(own.alias("own"), matched, "left").select("states.*", "own")
+            .join(F.broadcast(common), "month", "left").join(F.broadcast(total))  # twelve rows and one
+            .select("state", "month", (F.col("yearly") * share).alias("forecast")))
+
+
+def fire_outlook(spark: SparkSession, source_dir: str, year: int = 2015) -> DataFrame:
+    """Forecast and actual number of fires per state and month of a year."""
+    fires = E.decode_fire_dates(read_source_table(spark, source_dir, "fire_records")).select(
+        F.col("STATE").alias("state"), F.col("DISCOVERY_DATE_converted").alias("day"))
+    actual = (fires.where(F.year("day") == year).groupBy(F.col("state").alias("in_state"), F.month("day").alias("in_month"))
+              .agg(F.count("*").alias("actual")))
+    return (forecast_fires(fires, year)
+            .join(actual, F.col("state").eqNullSafe(F.col("in_state")) & (F.col("month") == F.col("in_month")), "left")
+            .select("state", "month", "forecast", F.coalesce("actual", F.lit(0)).alias("actual")))

@@ -1,5 +1,5 @@
-"""Listening reports over the activity log: charts, listening times, plays the catalog
-misses, and text too long for the warehouse.
+"""Listening reports over the activity log: charts, listening times, songs heard together,
+listener retention, plays the catalog misses, and text too long for the warehouse.
 
 Each function takes the session and the folder holding ``song_catalog.parquet`` and
 ``listen_log.parquet``. The ``*_SQL`` constants state the same results in plain SQL.
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.time import from_epoch_millis
 from rillet.operators import quality
+from rillet.operators.keys import sequence_key
 from rillet.plans import music as M
 from rillet.sources.files import read_source_table
 
@@ -116,3 +117,66 @@ TEXT_LENGTH_VIOLATIONS_SQL = "\nUNION ALL ".join(
     f"""SELECT '{table}' AS "table", '{column}' AS "column", {limit} AS max_length,
        CAST(max(strlen({column})) AS INTEGER) AS longest, count_if(strlen({column}) > {limit}) AS violations FROM {table}"""
     for table, limits in TEXT_LIMITS.items() for column, limit in limits.items())
+
+
+COMPANIONS = 5
+
+
+def songs_heard_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every played song, the five songs that share the most sessions with it.
+
+    A song is its title and artist as logged. Songs are numbered in their own order first, so
+    that pairs are two numbers each and ties go to the smaller one."""
+    plays = (_plays(spark, source_dir).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+             .select("userId", "sessionId", "song", "artist").distinct())
+    songs = sequence_key(plays.select("song", "artist").distinct(), ["song", "artist"], name="id").checkpoint()
+    heard = plays.join(songs, ["song", "artist"]).select("userId", "sessionId", "id").checkpoint()
+    pairs = (heard.join(heard.withColumnRenamed("id", "companion"), ["userId", "sessionId"]).where("id <> companion")
+             .groupBy("id", "companion").agg(F.count("*").alias("sessions")))
+    # A filtered row number is cut to the first few in every task before pairs are shuffled.
+    order = Window.partitionBy("id").orderBy(F.desc("sessions"), "companion")
+    best = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= COMPANIONS)
+    other = songs.select(F.col("id").alias("companion"), F.col("song").alias("companion_song"), F.col("artist").alias("companion_artist"))
+    return (best.join(songs, "id").join(other, "companion")
+            .select("song", "artist", "rank", "companion_song", "companion_artist", "sessions"))
+
+
+SONGS_HEARD_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT userId, sessionId, song, artist FROM listen_log
+           WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL),
+p AS (SELECT a.song, a.artist, b.song AS companion_song, b.artist AS companion_artist, count(*) AS sessions
+      FROM h a JOIN h b ON a.userId = b.userId AND a.sessionId = b.sessionId AND (a.song <> b.song OR a.artist <> b.artist)
+      GROUP BY ALL)
+SELECT song, artist, CAST(rank AS INTEGER) AS rank, companion_song, companion_artist, sessions
+FROM (SELECT *, row_number() OVER (PARTITION BY song, artist
+                                   ORDER BY sessions DESC, companion_song, companion_artist) AS rank FROM p)
+WHERE rank <= 5"""
+
+
+def listener_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly cohorts of listeners by their first play, and how many of them play in each later
+    week. Weeks begin on Monday, UTC."""
+    week = F.date_trunc("week", from_epoch_millis("ts")).cast("date")
+    active = _plays(spark, source_dir).where("userId <> ''").select("userId", week.alias("week")).distinct()
+    first = active.groupBy("userId").agg(F.min("week").alias("cohort_week"))
+    later = (F.date_diff("week", "cohort_week") / 7).cast("int")
+    counts = active.join(first, "userId").groupBy("cohort_week", later.alias("weeks_later")).agg(F.count("*").alias("active_users"))
+    sizes = first.groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))
+    last = active.agg(F.max("week").alias("last_week"))  # one row
+    weeks = F.sequence(F.lit(0), (F.date_diff("last_week", "cohort_week") / 7).cast("int"))
+    grid = sizes.join(F.broadcast(last), F.col("cohort_week") <= F.col("last_week")).withColumn("weeks_later", F.explode(weeks))
+    users = F.coalesce("active_users", F.lit(0))
+    return (grid.join(counts, ["cohort_week", "weeks_later"], "left")
+            .select("cohort_week", "weeks_later", "cohort_size", users.alias("active_users"), (users / F.col("cohort_size")).alias("retention")))
+
+
+LISTENER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT userId, CAST(date_trunc('week', epoch_ms(ts)) AS DATE) AS week
+           FROM listen_log WHERE page = 'NextSong' AND userId <> ''),
+f AS (SELECT userId, min(week) AS cohort_week FROM a GROUP BY userId),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM f GROUP BY cohort_week),
+g AS (SELECT cohort_week, cohort_size, unnest(range(CAST((SELECT max(week) FROM a) - cohort_week AS BIGINT) // 7 + 1)) AS n FROM s)
+SELECT *, active_users / cohort_size AS retention FROM (
+  SELECT g.cohort_week, CAST(g.n AS INTEGER) AS weeks_later, g.cohort_size, count(a.userId) AS active_users
+  FROM g JOIN f USING (cohort_week) LEFT JOIN a ON a.userId = f.userId AND a.week = g.cohort_week + CAST(7 * g.n AS INTEGER)
+  GROUP BY ALL)"""

@@ -13,12 +13,14 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from rillet import sinks
 from rillet.functions.time import from_epoch_millis
 from rillet.jobs.music import SONGPLAYS_EXACT_MATCH_SQL
 from rillet.jobs.plays import stage_period
 from rillet.operators import quality
+from rillet.operators.dedupe import first_by_key
 from rillet.plans import music as M
 from rillet.session import new_work_folder
 from rillet.sinks.versions import VersionedTable, bucket_of, load_tables, rewrite_by_key
@@ -421,3 +423,20 @@ def dimension_truncate_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 DIMENSION_TRUNCATE_LOAD_SQL = """SELECT 'truncate' AS mode, count(DISTINCT song_id) AS rows FROM song_catalog
 UNION ALL SELECT 'append', 2 * count(DISTINCT song_id) FROM song_catalog"""
+
+
+# ---------------------------------------------------------------- songs with a default year
+
+# Songs without a known year have year 0, also when a delivery lacks the column.
+SONGS_TABLE = StructType([StructField("song_id", StringType(), False), StructField("title", StringType()),
+                          StructField("artist_id", StringType()), StructField("year", IntegerType(), False, {"default": "0"}),
+                          StructField("duration", DoubleType())])
+
+
+def add_new_songs(records: DataFrame, table: str) -> None:
+    """Add the songs of a catalog delivery that the catalog table ``table`` doesn't hold yet, each
+    from its first record. Columns that the delivery lacks take the table's defaults."""
+    columns = [c for c in M.SONG_COLUMNS if c in records.columns]
+    first = first_by_key(records, ["song_id"], ["file_path"], columns[1:])
+    stored = records.sparkSession.table(table).select("song_id")
+    sinks.insert_rows(first.join(stored, "song_id", "left_anti").select(*columns), table)

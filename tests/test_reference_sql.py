@@ -26,6 +26,9 @@ CASES = [
     (music.upsert_user_levels, music.UPSERT_USER_LEVELS_SQL),
     (music.insert_ignore_songs, music.INSERT_IGNORE_SONGS_SQL),
     (music.check_no_null_keys, music.CHECK_NO_NULL_KEYS_SQL),
+    (listening.songs_heard_together, listening.SONGS_HEARD_TOGETHER_SQL),
+    (listening.listener_retention, listening.LISTENER_RETENTION_SQL),
+    (environment_reports.fires_by_drought, environment_reports.FIRES_BY_DROUGHT_SQL),
     (music.late_plays_by_month, music.LATE_PLAYS_BY_MONTH_SQL),
     (music.user_level_changes, music.USER_LEVEL_CHANGES_SQL),
     (environment.clean_droughts, environment.CLEAN_DROUGHTS_SQL),
