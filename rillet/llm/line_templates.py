@@ -2,10 +2,11 @@
 
 Lines are parsed like log records: the tree's first level is the number of words, the next
 levels are the leading words, and a leaf holds templates. Words with a digit are variable
-fields. In a leaf, a line joins the first template with which it shares enough words; the
-words that differ become variable too. A template found in many documents is boilerplate:
-its lines stay in the document with the smallest id and are dropped elsewhere. A long line
-that is the same word for word needs no template: it is dropped from its second document on.
+fields. In a leaf, a line of GENERAL_LINE words or more joins the first template with which it
+shares enough words; the words that differ become variable too. In shorter lines a different
+word makes a different line. A template found in many documents is boilerplate: its lines stay
+in the document with the smallest id and are dropped elsewhere. A long line that is the same
+word for word needs no template: it is dropped from its second document on.
 
 Each distinct line is counted before anything is shuffled by leaf, and only leaves with
 enough documents are parsed further.
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.cells import whole_cells
@@ -31,6 +32,12 @@ SIMILARITY = 0.75
 LEAST_DOCUMENTS = 10
 # Lines of so many words hardly agree by chance: word for word, two documents are enough.
 LONG_LINE = 6
+# Shorter ones do, the more often the larger the corpus, so they also need this share of all documents.
+LEAST_SHARE = 0.001
+# Only in lines of so many words may words without a digit differ within a template.
+GENERAL_LINE = 12
+# A document that would lose more than this share of its words is a copy, not one with boilerplate.
+MOST_DROPPED = 0.15
 
 _DIGIT = np.zeros(256, np.int64)
 _DIGIT[48:58] = 1
@@ -104,12 +111,29 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``docs`` with recurring lines removed from ``text``, and ``n_lines``, ``n_dropped``.
 
-    All columns stay; a null text stays null. Lines without words are never dropped.
+    All columns stay, but for earlier ones of these two names; a null text stays null. Lines
+    without words are never dropped. Lines of fewer than LONG_LINE words need LEAST_SHARE of all
+    documents besides ``least_documents``.
     Templates are counted in documents (rows that share an id are one document, and a
     document with two variants of a template counts for each). Lines of LONG_LINE words or
     more recur as soon as two documents have them word for word. What recurs stays in its
     smallest document; documents without an id keep it only if no other has it.
     """
+    marked = _mark_lines(docs, least_documents)
+    return marked.select(*[_without_marked().alias(c) if c == "text" else c for c in docs.columns if c not in ("n_lines", "n_dropped")],
+                         F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).alias("n_lines"),
+                         F.coalesce("_dropped", F.lit(0)).alias("n_dropped"))
+
+
+def _without_marked() -> Column:
+    """The text without its marked lines."""
+    kept = F.filter(F.split("text", "\n", -1), lambda part, i: ~F.get("_gone", i))
+    return F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+
+
+def _mark_lines(docs: DataFrame, least_documents: int) -> DataFrame:
+    """``docs`` with ``_gone`` (per line, whether it recurs), ``_dropped`` (how many do) and
+    ``_share`` (of the document's words that they hold); null where no line recurs."""
     spark = docs.sparkSession
     folder = new_work_folder(spark, "lines")
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
@@ -121,45 +145,47 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
     counted = (lines.where("whole is not null").groupBy("leaf", "whole", "doc_id").agg(F.first("profile").alias("profile"))
                .groupBy("leaf", "whole").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"),
                                              F.first("profile").alias("profile")))
-    leaves = (lines.where("whole is not null").groupBy("leaf").agg(F.count("*").alias("_lines"))
+    general = F.length("profile") >= GENERAL_LINE
+    leaves = (lines.where(F.col("whole").isNotNull() & general).groupBy("leaf").agg(F.count("*").alias("_lines"))
               .where(F.col("_lines") >= least_documents).select("leaf"))
-    templates = (counted.join(leaves, "leaf").repartition("leaf").sortWithinPartitions("leaf", F.desc("documents"), "whole")
+    templates = (counted.where(general).join(leaves, "leaf").repartition("leaf").sortWithinPartitions("leaf", F.desc("documents"), "whole")
                  .mapInArrow(_templates, "whole long, template long, documents long, first long").checkpoint())
+    least = F.when(F.length("profile") < LONG_LINE, max(least_documents, LEAST_SHARE * docs.count())).otherwise(least_documents)
+    alike = counted.where(~general & (F.col("documents") >= least)).select(F.col("whole").alias("key"), "first")
     recurring = (templates.groupBy("template").agg(F.sum("documents").alias("documents"), F.min("first").alias("first"))
                  .where(F.col("documents") >= least_documents).select("template", "first"))
     copied = (lines.where(F.length("profile") >= LONG_LINE).groupBy(F.coalesce("exact", "whole").alias("key"))
               .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max(F.col("doc_id").isNull()).alias("no_id"))
               .where((F.col("first") < F.col("last")) | (F.col("no_id") & F.col("first").isNotNull())))
     known = (templates.select(F.col("whole").alias("key"), "template").join(recurring, "template").select("key", "first")
-             .unionByName(copied.select("key", "first"))
+             .unionByName(alike).unionByName(copied.select("key", "first"))
              .select("key", F.col("first").alias("_first"), F.lit(True).alias("_recurs")))
     keys = F.when(F.col("exact").isNull(), F.array("whole")).otherwise(F.array("whole", "exact"))
     dropped = F.coalesce(F.col("_recurs") & ~F.col("doc_id").eqNullSafe(F.col("_first")), F.lit(False))
-    cuts = (lines.select("doc_id", "text_key", "line", F.explode(keys).alias("key")).join(known, "key", "left")
-            .groupBy("doc_id", "text_key", "line").agg(F.max(dropped).alias("dropped"))
+    cuts = (lines.select("doc_id", "text_key", "line", F.length("profile").alias("words"), F.explode(keys).alias("key")).join(known, "key", "left")
+            .groupBy("doc_id", "text_key", "line").agg(F.max(dropped).alias("dropped"), F.first("words").alias("words"))
             .groupBy("doc_id", "text_key").agg(
                 F.array_sort(F.collect_list(F.struct("line", "dropped"))).alias("_lines"),
-                F.count_if("dropped").alias("_dropped"))
+                F.count_if("dropped").alias("_dropped"),
+                (F.sum(F.when(F.col("dropped"), F.col("words"))) / F.sum("words")).alias("_share"))
             .where("_dropped > 0")
-            .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_dropped", F.col("_lines.dropped").alias("_gone")))
+            .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_dropped", "_share", F.col("_lines.dropped").alias("_gone")))
     marked = docs.withColumn("_text_key", F.xxhash64("text"))
     joined = marked.join(cuts, marked["doc_id"].eqNullSafe(cuts["_id"]) & (F.col("_text_key") == F.col("_key")), "left")
-    parts = F.split(docs["text"], "\n", -1)
-    text = F.when(F.col("_gone").isNull(), docs["text"]).otherwise(
-        F.array_join(F.filter(parts, lambda part, i: ~F.get("_gone", i)), "\n"))
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns],
-                         F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"),
-                         F.coalesce("_dropped", F.lit(0)).alias("n_dropped"))
+    return joined.select(*[docs[c] for c in docs.columns], "_gone", "_dropped", "_share")
 
 
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
     """Documents after line removal with their own columns; ``n_chars`` follows the text.
 
-    Documents of which nothing but blank lines is left go; others stay, also those that had
-    no text from the start.
+    A document that consists of recurring lines for more than MOST_DROPPED of its words stays
+    whole. It is a copy, and without its lines nobody could tell; finding copies of documents is
+    left to whoever compares whole ones. Documents without text stay as well.
     """
-    cleaned = drop_recurring_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    marked = _mark_lines(docs, LEAST_DOCUMENTS)
+    cut = F.coalesce(F.col("_share") <= MOST_DROPPED, F.lit(False))
+    text = F.when(cut, _without_marked()).otherwise(F.col("text"))
+    kept = marked.withColumn("text", text)
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_dropped") == 0, F.col("n_chars")).otherwise(F.length("text"))
-                                     .cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+        kept = kept.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return kept.select(*docs.columns)

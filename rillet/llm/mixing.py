@@ -63,10 +63,12 @@ def highest_quotients(parties: DataFrame, within: list[str], keys: list[str], we
     share = F.coalesce(F.col(weight) / F.nullif(F.sum(weight).over(group), F.lit(0)), F.lit(0.0))
     rounded = (parties.withColumn("_share", share)
                .withColumn("_seats", F.floor(F.col(seats) * F.col("_share") + 0.5))
-               .withColumn("_off", F.col(seats) - F.sum("_seats").over(group)))
+               .withColumns({"_off": F.col(seats) - F.sum("_seats").over(group), "_parties": F.count("*").over(group)}))
     # Seats to add after the last one, or to take back from it.
     more = F.col("_off") > 0
-    count = F.ceil(F.abs("_off") * F.col("_share")).cast("int") + 1
+    # Rounding is off by half a seat per party at most, so the winning quotient can move no further
+    # than that, and a party can win or lose its share of it and one more seat.
+    count = F.least(F.abs("_off"), F.ceil(F.col("_parties") * F.col("_share") / 2) + 1).cast("int")
     count = F.when(more, count).otherwise(F.least(count, F.col("_seats").cast("int")))
     contested = (rounded.where((F.col("_off") != 0) & (F.col(weight) > 0)).where(count > 0)
                  .withColumn("_step", F.explode(F.sequence(F.lit(1), count)))

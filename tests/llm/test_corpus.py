@@ -164,6 +164,32 @@ def test_long_lines_go_from_their_second_document_on(spark):
     assert {r.doc_id: r.text for r in cleaned} == {**dict(rows), 3: short, 4: "c", None: "d"}
 
 
+def test_lines_match_brute_force(spark):
+    rng = np.random.default_rng(8)
+    short = ["How to make a " + w for w in ("cake", "kite", "boat", "desk", "lamp", "ring", "sock", "vest", "coat", "tent", "fort", "toy")]
+    log = "job 12 of batch 7 ended in 35 ms with no errors at all"
+    general = "this page was written by {} for all the readers of our little paper"
+    names = ["ann", "bob", "cat", "dan", "eve", "fay", "gus", "hal", "ida", "joe", "kim", "lou"]
+    rows = []
+    for i in range(12):
+        own = [" ".join(f"{w:x}" for w in rng.integers(1 << 30, 1 << 31, 14)) + "x" for _ in range(2)]
+        own = [re.sub(r"\d", "q", line) for line in own]  # no digits, so nothing varies
+        lines = [own[0], short[i], "return result", log.replace("35", str(i * 9)), general.format(names[i]), own[1], "", f"seen {i} times"]
+        rows.append((i, "\n".join(lines), i, "clash"))
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string, n_lines int, n_dropped string"))
+
+    def recurs(line, other):
+        a, b = ([re.sub(r".*\d.*", "*", w) for w in WORD.findall(x)] for x in (line, other))
+        same = sum(x == y for x, y in zip(a, b))
+        return len(a) == len(b) > 0 and (a == b or (len(a) >= 12 and a[:4] == b[:4] and same >= 0.75 * len(a)))
+
+    for r in found.collect():
+        kept = [line for line in rows[r.doc_id][1].split("\n")
+                if r.doc_id == 0 or sum(any(recurs(line, x) for x in t.split("\n")) for _, t, *_ in rows) < 10]
+        assert r.text == "\n".join(kept) and r.n_lines == 8 and r.n_dropped == 8 - len(kept)
+        assert short[r.doc_id] in kept
+
+
 def test_mix_takes_a_part_of_rows_without_an_id(spark):
     words = " ".join("abcdefgh" * 10)
     for texts in ([f"{words} {i}" for i in range(400)], [words] * 400):
@@ -199,11 +225,11 @@ def test_mix_reaches_targets(docs):
 
 def test_highest_quotients_match_seat_by_seat(spark):
     rng = np.random.default_rng(3)
-    for seats in (0, 1, 7, 50, 333):
-        weight = rng.exponential(5, 9).tolist()
-        won = [0] * 9
+    several = [(seats, rng.exponential(5, 9).tolist()) for seats in (0, 1, 7, 50, 333)]
+    for seats, weight in [*several, (220, [110.0, *[1.1] * 100]), (90, [110.0, *[0.9] * 100]), (150, rng.exponential(5, 101).tolist())]:
+        won = [0] * len(weight)
         for _ in range(seats):
-            best = max(range(9), key=lambda i: weight[i] / (2 * won[i] + 1))
+            best = max(range(len(weight)), key=lambda i: weight[i] / (2 * won[i] + 1))
             won[best] += 1
         parties = spark.createDataFrame([(i, w, seats) for i, w in enumerate(weight)], "party int, weight double, seats long")
         got = mixing.highest_quotients(parties, [], ["party"], "weight", "seats", "won").orderBy("party").collect()
