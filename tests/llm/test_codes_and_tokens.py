@@ -15,7 +15,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from rillet.llm import language_model, token_alignment, vector_codes
-from tests.llm.test_corpus import SCHEMA, made_up_rows
+from test_corpus import SCHEMA, made_up_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 VECTORS = "vec_id long, embedding array<float>, label int, code string, error long"
