@@ -174,7 +174,7 @@ def _insert_new_keys(spark: SparkSession, path: str, first_rows: DataFrame, key:
 
 
 # Buckets of the users tables; a load rewrites only those that hold its users.
-USER_BUCKETS = 16
+USER_BUCKETS = 8
 
 
 def load_music_month(spark: SparkSession, catalog: DataFrame, log: DataFrame, run_month: dt.date,

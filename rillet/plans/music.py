@@ -175,9 +175,9 @@ def songplays_exact(log: DataFrame, songs: DataFrame, artists: DataFrame, start:
                     with_period: bool = False) -> DataFrame:
     """The default fact: one row per play, exact matching, ids ``start..`` numbered by
     ``PLAY_ORDER`` (ts, sessionId, itemInSession, log_file)."""
-    matched = match_exact(plays(log).select(*PLAY_FACT_INPUT), songs, artists)
-    numbered = sequence_key(matched, PLAY_ORDER, start=start, name="_seq")
-    fact = _fact_columns(numbered, from_epoch_millis("ts"), F.col("_seq"))
+    # Numbered before they are matched: numbering reads its input twice.
+    numbered = sequence_key(plays(log).select(*PLAY_FACT_INPUT), PLAY_ORDER, start=start, name="_seq")
+    fact = _fact_columns(match_exact(numbered, songs, artists), from_epoch_millis("ts"), F.col("_seq"))
     return add_play_period(fact) if with_period else fact
 
 

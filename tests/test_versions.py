@@ -17,7 +17,7 @@ from rillet.jobs import environment_reports, music_loads
 from rillet.plans import music as M
 from rillet.sinks.versions import VersionedTable, load_tables, rewrite_by_key
 from rillet.sources.new_files import stage_new_files
-from tests.test_loads import event, frames
+from test_loads import event, frames
 
 
 def numbers(table):
