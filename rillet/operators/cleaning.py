@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.text import all_of, nan_to_null, non_blank
 from rillet.functions.util import as_col
 from rillet.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast, has_at_most
-from rillet.operators.keys import rank_within_groups
 
 
 def project(df: DataFrame, mapping: dict[str, str] | list[str]) -> DataFrame:
@@ -90,38 +89,39 @@ def sample_rows(df: DataFrame, fraction: float, with_replacement: bool, seed: in
     return df.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
 
 
+def _sample_size(rows: Column, fraction: float) -> Column:
+    return F.bround(rows * F.lit(fraction), 0).cast("long")
+
+
 def per_group_sample_size(df: DataFrame, by: list[str], fraction: float) -> DataFrame:
     """Rows per group and the exact sample size: fraction * rows, rounded half to even.
     Groups with a NULL key are dropped."""
     keep = all_of([F.col(b).isNotNull() for b in by])
     return (df.where(keep).groupBy(*by).agg(F.count(F.lit(1)).alias("group_rows"))
-            .withColumn("sample_rows",
-                        F.bround(F.col("group_rows") * F.lit(fraction), 0).cast("long")))
+            .withColumn("sample_rows", _sample_size(F.col("group_rows"), fraction)))
 
 
 def sample_per_group(df: DataFrame, by: list[str], fraction: float, seed: int) -> DataFrame:
     """Exactly round-half-even(fraction * n) distinct rows of each group, chosen by a seeded
     hash, without replacement; rows with a NULL group key are dropped.
 
-    Only group keys and draws are ranked, over ranges, so a group holding a third of the
-    table is not sorted in one task. Each group's last draw then filters the rows. Rows equal
-    in every column tie there, and as many of them stay as the sample needs.
+    Each row draws a number. A first scan counts a histogram of each group's draws, which tells
+    the bin where its sample ends. A second scan keeps the rows up to that bin, and only these are
+    shuffled, bin by bin, to pick the lowest draws of the last one. No group is sorted as a whole.
     """
     keep = all_of([F.col(b).isNotNull() for b in by])
-    base = df.where(keep)
-    draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    drawn = base.withColumn("_draw", draw)
-    ranked = rank_within_groups(drawn.select(*by, "_draw"), by, ["_draw"], name="_rank")
-    sizes = per_group_sample_size(base, by, fraction).where("sample_rows > 0").select(*by, "sample_rows")
-    chosen = ranked.join(sizes, by).where(F.col("_rank") <= F.col("sample_rows"))
-    last = chosen.groupBy(*by).agg(F.max(F.struct("_draw")).alias("_last")).select(*by, F.col("_last._draw").alias("_last"))
-    ties = (chosen.join(last, by).where(F.col("_draw") == F.col("_last")).groupBy(*by, "_last")
-            .agg(F.count(F.lit(1)).alias("_ties")))
-    rows = drawn.join(bounded_broadcast(ties.checkpoint()), by)
-    tied = Window.partitionBy(*by, "_draw").orderBy("_draw")
-    at_last = (rows.where(F.col("_draw") == F.col("_last")).withColumn("_nth", F.row_number().over(tied))
-               .where(F.col("_nth") <= F.col("_ties")))
-    return rows.where(F.col("_draw") < F.col("_last")).select(*df.columns).unionByName(at_last.select(*df.columns))
+    drawn = (df.where(keep).withColumn("_draw", F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]))
+             .withColumn("_bin", F.shiftright("_draw", 48)))  # 65,536 bins in the order of the draws
+    group = Window.partitionBy(*by)
+    cuts = (drawn.groupBy(*by, "_bin").agg(F.count(F.lit(1)).alias("_n"))
+            .withColumns({"_before": F.sum("_n").over(group.orderBy("_bin")) - F.col("_n"),
+                          "_size": _sample_size(F.sum("_n").over(group), fraction)})
+            .where((F.col("_before") < F.col("_size")) & (F.col("_before") + F.col("_n") >= F.col("_size")))
+            .select(*by, F.col("_bin").alias("_last"), (F.col("_size") - F.col("_before")).alias("_left")))
+    nth = F.row_number().over(Window.partitionBy(*by, "_bin").orderBy("_draw"))
+    return (drawn.join(bounded_broadcast(cuts.checkpoint()), by).where(F.col("_bin") <= F.col("_last"))
+            .withColumn("_nth", nth).where((F.col("_bin") < F.col("_last")) | (F.col("_nth") <= F.col("_left")))
+            .select(*df.columns))
 
 
 def fill_date_gaps(df: DataFrame, by: str, date_col: str, value_col: str,

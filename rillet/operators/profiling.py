@@ -9,6 +9,7 @@ from pyspark.sql.types import (ByteType, DoubleType, FloatType, IntegerType, Lon
                                ShortType)
 
 from rillet.functions.text import is_missing
+from rillet.operators.joins import bounded_broadcast
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType)
 
@@ -28,8 +29,15 @@ def count_by(df: DataFrame, keys: list, name: str = "rows") -> DataFrame:
 
 def count_duplicates(df: DataFrame) -> DataFrame:
     """One row, ``duplicates``: the total size of all groups of identical rows (three
-    copies count 3; NULLs compare equal); NULL when no row repeats."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies count 3; NULLs compare equal); NULL when no row repeats.
+
+    Hashes of the rows are counted first. Only rows whose hash repeats are compared as a whole,
+    so a wide table without repeats is never shuffled."""
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    repeated = (hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .select("_hash").checkpoint())
+    suspects = hashed.join(bounded_broadcast(repeated), "_hash", "left_semi")
+    groups = suspects.groupBy("_hash", *df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (groups.where(F.col("_n") > 1)
             .agg(F.sum("_n").cast("long").alias("duplicates")))
 

@@ -19,6 +19,15 @@ def test_count_duplicates(spark):
     assert profiling.count_duplicates(distinct).first()["duplicates"] is None
 
 
+def test_count_duplicates_moves_only_rows_whose_hash_repeats(spark):
+    # NULLs leave a row's hash as it was, so (1, NULL) and (NULL, 1) share one without being equal.
+    df = spark.createDataFrame([(1, None), (None, 1), (2, 2), (2, 2), (3, 1)], "a int, b int")
+    counted = profiling.count_duplicates(df)
+    assert counted.first()["duplicates"] == 2
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_missing_fractions_threshold(spark):
     df = spark.createDataFrame([(1.0, 1), (None, 2), (float("nan"), 3), (4.0, None)], "x double, n int")
     rows = {r["column"]: r for r in profiling.missing_fractions(df, 0.5).collect()}
@@ -51,6 +60,16 @@ def test_sample_per_group_with_one_hot_group(spark):
     assert got["hot"] == 300
 
 
+def test_sample_per_group_takes_the_lowest_draws(spark):
+    df = spark.range(20000).select((F.col("id") % 3 * (F.col("id") % 2)).alias("g"), "id")
+    draws = df.withColumn("draw", F.xxhash64(F.lit(5), "g", "id"))
+    nth = draws.withColumn("nth", F.row_number().over(Window.partitionBy("g").orderBy("draw")))
+    for fraction in (0.0, 0.31, 1.0):
+        sizes = cleaning.per_group_sample_size(df, ["g"], fraction)
+        expected = nth.join(sizes, "g").where("nth <= sample_rows").select("g", "id")
+        assert sorted(cleaning.sample_per_group(df, ["g"], fraction, seed=5).collect()) == sorted(expected.collect())
+
+
 def test_rank_within_groups_matches_row_number(spark):
     rows = [(i % 5 if i % 11 else None, (i * 37) % 101, i) for i in range(500)]
     df = spark.createDataFrame(rows, "g int, k int, v int")
