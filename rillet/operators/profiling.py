@@ -9,7 +9,6 @@ from pyspark.sql.types import (ByteType, DoubleType, FloatType, IntegerType, Lon
                                ShortType)
 
 from rillet.functions.text import is_missing
-from rillet.operators.joins import bounded_broadcast
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType)
 
@@ -31,15 +30,13 @@ def count_duplicates(df: DataFrame) -> DataFrame:
     """One row, ``duplicates``: the total size of all groups of identical rows (three
     copies count 3; NULLs compare equal); NULL when no row repeats.
 
-    Hashes of the rows are counted first. Only rows whose hash repeats are compared as a whole,
-    so a wide table without repeats is never shuffled."""
-    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
-    repeated = (hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                .select("_hash").checkpoint())
-    suspects = hashed.join(bounded_broadcast(repeated), "_hash", "left_semi")
-    groups = suspects.groupBy("_hash", *df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (groups.where(F.col("_n") > 1)
-            .agg(F.sum("_n").cast("long").alias("duplicates")))
+    Rows are compared by a 128-bit hash, so only 16 bytes of each are shuffled however wide the
+    table is. Two different rows among 10^13 share a hash with a chance below 10^-12."""
+    # A NULL leaves a hash as it was, so where the NULLs are is hashed too.
+    content = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    hashes = df.select(*[F.xxhash64(F.lit(seed), *content).alias(f"hash_{seed}") for seed in (1, 2)])
+    groups = hashes.groupBy(*hashes.columns).agg(F.count(F.lit(1)).alias("n"))
+    return groups.where(F.col("n") > 1).agg(F.sum("n").cast("long").alias("duplicates"))
 
 
 def _unpivot_rows(df: DataFrame, per_column: dict[str, list[Column]], names: list[str],

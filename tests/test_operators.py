@@ -19,13 +19,12 @@ def test_count_duplicates(spark):
     assert profiling.count_duplicates(distinct).first()["duplicates"] is None
 
 
-def test_count_duplicates_moves_only_rows_whose_hash_repeats(spark):
-    # NULLs leave a row's hash as it was, so (1, NULL) and (NULL, 1) share one without being equal.
+def test_count_duplicates_shuffles_hashes_only(spark):
     df = spark.createDataFrame([(1, None), (None, 1), (2, 2), (2, 2), (3, 1)], "a int, b int")
     counted = profiling.count_duplicates(df)
     assert counted.first()["duplicates"] == 2
     plan = counted._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "hashpartitioning(hash_1" in plan and "hashpartitioning(a" not in plan
 
 
 def test_missing_fractions_threshold(spark):
