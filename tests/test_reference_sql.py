@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from rillet.jobs import environment, environment_reports, listening, music, music_loads, plays, profiles
+from rillet.jobs import environment, environment_reports, erasure, listening, music, music_loads, plays, profiles
 from rillet.schemas import SOURCE_SCHEMAS
 
 CASES = [
@@ -26,6 +26,7 @@ CASES = [
     (music.upsert_user_levels, music.UPSERT_USER_LEVELS_SQL),
     (music.insert_ignore_songs, music.INSERT_IGNORE_SONGS_SQL),
     (music.check_no_null_keys, music.CHECK_NO_NULL_KEYS_SQL),
+    (erasure.inactive_user_erasure, erasure.INACTIVE_USER_ERASURE_SQL),
     (listening.songs_heard_together, listening.SONGS_HEARD_TOGETHER_SQL),
     (listening.listener_retention, listening.LISTENER_RETENTION_SQL),
     (environment_reports.fires_by_drought, environment_reports.FIRES_BY_DROUGHT_SQL),
