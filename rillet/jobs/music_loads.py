@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
@@ -34,12 +33,9 @@ def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None if it was never written. A damaged table is an error."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return spark.read.parquet(path) if files.exists(folder) else None
 
 
 # ---------------------------------------------------------------- star build
@@ -200,15 +196,17 @@ def load_music_month(spark: SparkSession, catalog: DataFrame, log: DataFrame, ru
     fact = fact.withColumns({
         "songplay_id": F.lit(month_tag).cast("long") * F.lit(1 << 44) + F.col("songplay_id"),
         "log_year": F.lit(run_month.year), "log_month": F.lit(run_month.month)})
-    songplays, time = VersionedTable(spark, f"{out}/songplays"), VersionedTable(spark, f"{out}/time")
-    songplays.replace_part(month, fact)
-    time.replace_part(month, M.time_dim(play_rows))
+    keys = {"songplays": "songplay_id", "time": "start_time", "users": "user_id", "songs": "song_id", "artists": "artist_id"}
+    checks = {table: [quality.not_empty(table), quality.no_nulls(table, key)] for table, key in keys.items()}
+    month_checks = quality.WriteChecks(checks["songplays"] + checks["time"])
+    for table, rows in (("songplays", fact), ("time", M.time_dim(play_rows))):
+        VersionedTable(spark, f"{out}/{table}").replace_part(month, month_checks.watch(table, rows))
     users = _update_users(spark, play_rows, month_tag, out, user_buckets)
 
-    tables = {"songplays": songplays.read([month]), "time": time.read([month]), "users": users, "songs": songs, "artists": artists}
-    keys = {"songplays": "songplay_id", "time": "start_time", "users": "user_id", "songs": "song_id", "artists": "artist_id"}
-    checks = [check for table, key in keys.items() for check in (quality.not_empty(table), quality.no_nulls(table, key))]
-    report = quality.run_checks(tables, checks)
+    # The month's own rows were checked as they were written; a dimension is checked as a whole.
+    merged = {"users": users, "songs": songs, "artists": artists}
+    report = month_checks.report(spark, ["songplays", "time"]).unionByName(
+        quality.run_checks(merged, [check for table in merged for check in checks[table]]))
     sinks.write_parquet(report.withColumn("run_month", F.lit(run_month)),
                         f"{out}/check_reports/run_month={run_month.isoformat()}")
     if strict:
@@ -329,23 +327,27 @@ def load_music_scheduled(catalog: DataFrame, log: DataFrame, out: str, strict: b
     """Stage events and songs, append hashed-key songplays, truncate and reload the
     dimensions, then run the six checks; ``users`` has no check and is flagged.
 
-    Tables that a load with the same ``run_id`` has already finished are left alone, so a
-    scheduler may repeat a run that failed halfway."""
+    The checks are made while the rows are written, so a load costs the same however large the
+    fact has grown. Tables that a load with the same ``run_id`` has already finished are left alone,
+    so a scheduler may repeat a run that failed halfway; these are checked as they are stored."""
     spark = log.sparkSession
-    sinks.write_parquet(log, f"{out}/staging_events")
-    sinks.write_parquet(catalog, f"{out}/staging_songs")
+    wanted = [quality.not_empty(t) if c == "not_empty" else quality.no_nulls(t, col) for t, c, col in HOURLY_CHECKS]
+    checks = quality.WriteChecks(wanted)
+    sinks.write_parquet(checks.watch("staging_events", log), f"{out}/staging_events")
+    sinks.write_parquet(checks.watch("staging_songs", catalog), f"{out}/staging_songs")
     events = spark.read.parquet(f"{out}/staging_events")
     records = spark.read.parquet(f"{out}/staging_songs")
-    sinks.load_fact(M.songplays_whole_seconds(events, records), f"{out}/songplays", run_id=run_id)
+    songplays = checks.watch("songplays", M.songplays_whole_seconds(events, records))
+    written = {"staging_events": True, "staging_songs": True,
+               "songplays": sinks.load_fact(songplays, f"{out}/songplays", run_id=run_id)}
     play_rows = M.plays(events)
     for name, rows in (("users", M.users_per_level(play_rows)), ("songs", M.songs_distinct(records)),
                        ("artists", M.artists_distinct(records)), ("time", M.time_dim(play_rows, "s", "sunday"))):
-        sinks.load_dimension(rows, f"{out}/{name}", run_id=run_id)
-    tables = {"staging_events": events, "staging_songs": records}
-    tables |= {n: sinks.read_table(spark, f"{out}/{n}") for n in ("time", "songs", "artists", "songplays", "users")}
-    checks = [quality.not_empty(t) if c == "not_empty" else quality.no_nulls(t, col)
-              for t, c, col in HOURLY_CHECKS]
-    report = quality.run_checks(tables, checks)
+        written[name] = sinks.load_dimension(checks.watch(name, rows), f"{out}/{name}", run_id=run_id)
+    report = checks.report(spark, [name for name, loaded in written.items() if loaded])
+    earlier = {name: sinks.read_table(spark, f"{out}/{name}") for name, loaded in written.items() if not loaded}
+    if earlier:
+        report = report.unionByName(quality.run_checks(earlier, [check for check in wanted if check.table in earlier]))
     sinks.write_parquet(report, f"{out}/check_report")
     report = spark.read.parquet(f"{out}/check_report")
     quality.log_report(report)

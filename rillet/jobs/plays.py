@@ -88,8 +88,9 @@ def play_lookup_tables_build(spark: SparkSession, source_dir: str) -> DataFrame:
     sinks.write_csv_quoted(extract.select(*K.EXTRACT_COLUMNS), f"{out}/extract", quote_all=True)
     sinks.write_keyed_table(K.session_items(extract), f"session_items_{tag}", f"{out}/session_items",
                             ["session_id", "item_in_session"], ["session_id", "item_in_session"])
-    sinks.write_keyed_table(K.user_plays(extract), f"user_plays_{tag}", f"{out}/user_plays",
-                            ["user_id", "session_id"], ["user_id", "session_id", "item_in_session"])
+    # Asked for by user and session, by user alone and by session alone.
+    sinks.write_ordered_table(K.user_plays(extract), f"user_plays_{tag}", f"{out}/user_plays",
+                              ["user_id", "session_id", "item_in_session"], lookups=("session_id",))
     sinks.write_keyed_table(K.users_played_song(extract), f"users_played_song_{tag}",
                             f"{out}/users_played_song", ["song"], ["song", "user_id"])
     return spark.table(f"session_items_{tag}")

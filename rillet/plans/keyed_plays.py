@@ -4,7 +4,8 @@ Each table answers one lookup and is stored laid out by that lookup's key: rows
 hashed into buckets by the key and sorted by the key inside each bucket, so a one-key
 lookup reads a single bucket (with ``spark.sql.sources.bucketing.autoBucketedScan.enabled``
 set to false, which lets a plain filter prune buckets) and Parquet statistics skip the
-row groups of other keys; a key's rows come out in order. A later row for an existing key
+row groups of other keys; a key's rows come out in order. Plays of a user are stored in
+key order instead, because they are also looked up by the user alone. A later row for an existing key
 replaces the earlier one (file name, then line number, decides "later"), which
 makes repeated rows collapse.
 """

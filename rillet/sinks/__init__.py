@@ -96,6 +96,20 @@ def write_keyed_table(df: DataFrame, table: str, path: str, key: list[str], sort
     return table
 
 
+def write_ordered_table(df: DataFrame, table: str, path: str, key: list[str], lookups: tuple[str, ...] = (),
+                        files: int | None = None) -> str:
+    """Table laid out in the order of its key, registered in the catalog at ``path``.
+
+    Each file holds a range of keys in order, so a lookup by the whole key or by its first columns
+    reads only the row groups whose value range covers it, and a very common key spans several files.
+    Columns of ``lookups`` get Bloom filters, for lookups that leave out the key's first columns."""
+    ranges = df.repartitionByRange(files, *key) if files else df.repartitionByRange(*key)
+    filters = {f"parquet.bloom.filter.enabled#{c}": "true" for c in lookups}
+    (ranges.sortWithinPartitions(*key).write.mode("overwrite").options(**filters)
+     .option("parquet.bloom.filter.adaptive.enabled", "true").option("path", path).saveAsTable(table))
+    return table
+
+
 def reset_tables(spark: SparkSession, namespace: str, tables: dict[str, StructType],
                  location: str, mode: str = "create") -> list[str]:
     """Create, truncate or drop a namespace's tables so a run starts clean.

@@ -1,8 +1,10 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillet.jobs import music_loads
+from rillet.operators import quality
 from rillet.schemas import LISTEN_LOG, SONG_CATALOG
 
 # Catalog and log rows made up for the test.
@@ -43,3 +45,25 @@ def test_star_build_rerun_gives_same_tables(spark, scratch):
     music_loads.build_music_star(catalog, log, scratch)
     b = sorted(spark.read.parquet(first["songplays"]).collect())
     assert a == b and [r["songplay_id"] for r in a] == [1, 2, 3]
+
+
+def test_checks_are_made_while_the_rows_are_written(spark, scratch):
+    checks = quality.WriteChecks([quality.not_empty("t"), quality.no_nulls("t", "v"), quality.not_empty("none")])
+    rows = spark.createDataFrame([(1,), (None,), (3,)], "v int")
+    checks.watch("t", rows).write.parquet(f"{scratch}/t")
+    checks.watch("none", rows.limit(0)).write.parquet(f"{scratch}/none")
+    assert checks.watch("other", rows) is rows
+    assert {tuple(r) for r in checks.report(spark, ["t", "none", "other"]).collect()} == {
+        ("t", "not_empty", 3, True), ("t", "no_nulls", 1, False), ("none", "not_empty", 0, False), ("other", "unchecked", None, None)}
+
+
+def test_repeating_a_scheduled_run_repeats_its_failed_checks(spark, scratch):
+    catalog, log = frames(spark)
+    nameless = catalog.withColumn("song_id", F.when(F.col("song_id") != "S2", F.col("song_id")))
+    for _ in range(2):
+        with pytest.raises(quality.QualityCheckError, match="songs.no_nulls=1"):
+            music_loads.load_music_scheduled(nameless, log, scratch, strict=True, run_id="10:00")
+    report = {(r["table"], r["check"]): r["observed"] for r in
+              music_loads.load_music_scheduled(catalog, log, scratch, strict=True, run_id="11:00").collect()}
+    assert report == {("staging_events", "not_empty"): 3, ("staging_songs", "not_empty"): 2, ("time", "no_nulls"): 0, ("songs", "no_nulls"): 0,
+                      ("artists", "no_nulls"): 0, ("songplays", "no_nulls"): 0, ("users", "unchecked"): None}

@@ -1,4 +1,7 @@
+from pyspark.sql import functions as F
+
 from rillet import sinks
+from rillet.operators.cleaning import filter_key
 from rillet.schemas import EVENT_CSV
 from rillet.sources.files import read_csv_folder
 
@@ -49,3 +52,27 @@ def test_keyed_table_lookup_reads_one_bucket(spark, scratch, capsys):
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
     assert "SelectedBucketsCount: 1 out of 8" in plan
     assert [(r["session_id"], r["item_in_session"]) for r in rows] == [(7, 2)]
+
+
+def test_lookup_by_part_of_a_key_reads_few_rows(spark, scratch):
+    """Rows that the scan hands on are those of the row groups it could not skip."""
+    sessions = spark.range(40_000).select((F.col("id") % 400).alias("user_id"), F.xxhash64(F.col("id") % 8000).alias("session_id"),
+                                          F.floor(F.col("id") / 8000).alias("item_in_session"))
+    hot = spark.range(20_000).select(F.lit(400).cast("bigint").alias("user_id"), F.xxhash64(F.col("id") + 9000).alias("session_id"),
+                                     F.lit(0).cast("bigint").alias("item_in_session"))
+    sinks.write_ordered_table(sessions.unionByName(hot), "ordered_lookup_test", scratch, ["user_id", "session_id", "item_in_session"],
+                              lookups=("session_id",), files=20)
+
+    def lookup(**key):
+        found = filter_key(spark.table("ordered_lookup_test"), **key)
+        rows = found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return len(rows), scan.metrics().get("numOutputRows").get().value()
+
+    session = sessions.where("user_id = 7").first()["session_id"]
+    for key, expected in (({"user_id": 7}, 100), ({"user_id": 7, "session_id": session}, 5), ({"session_id": session}, 5)):
+        found, read = lookup(**key)
+        assert found == expected and read <= 12_000  # of 60,000
+    files = spark.table("ordered_lookup_test").where("user_id = 400").select(F.input_file_name()).distinct().count()
+    assert files > 3  # a third of all rows belong to one user
+    spark.sql("DROP TABLE ordered_lookup_test")
