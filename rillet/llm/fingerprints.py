@@ -124,11 +124,13 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     text), and after the last comes the first. Returns ``doc_id, n_chars, edited_sha256,
     fingerprint, edited_fingerprint, near_edited, near_next``. A null text is empty.
 
-    Texts are shuffled once, into ranges of ids. Each range also gets the first document of
+    Texts are shuffled once, into ranges of ids, at least as many as the input has partitions, so
+    that a task's share doesn't grow with the input. Each range also gets the first document of
     the next range, found from the ids alone.
     """
     spark = docs.sparkSession
-    tasks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    last_partition = docs.select(F.spark_partition_id().alias("p")).agg(F.max("p")).first()[0] or 0  # reads no column
+    tasks = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), last_partition + 1)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("tie"))
     # One number per range comes to the driver.
     cuts = rows.select(F.percentile_approx("doc_id", [i / tasks for i in range(1, tasks)], 100 * tasks)).first()[0]

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -247,6 +248,28 @@ def test_fingerprints_follow_edits(docs):
     assert len({got[r.doc_id].fingerprint for r in rows if r.text == rows[-1].text}) == 1
 
 
+def word_triples(text: str) -> Counter:
+    """How often each run of three words occurs within a line; a shorter line counts as one run."""
+    lines = [WORD.findall(line) for line in text.split("\n")]
+    return Counter(tuple(line[i:i + 3]) for line in lines if line for i in range(max(1, len(line) - 2)))
+
+
+def test_likeness_is_close_to_the_angle_between_word_triples(docs):
+    rows = sorted(docs.collect(), key=lambda r: -r.doc_id)
+    texts = [r.text or "" for r in rows]
+    got = {r.doc_id: r for r in fingerprints.compare_with_edits(docs.repartition(11)).collect()}
+    errors = []
+    for r, text, after in zip(rows, texts, texts[1:] + texts[:1]):
+        cut = len(text) // 3
+        for value, other in ((got[r.doc_id].near_edited, text[:len(text) - cut] + after[:cut]), (got[r.doc_id].near_next, after)):
+            a, b = word_triples(text), word_triples(other)
+            norm = math.sqrt(sum(n * n for n in a.values()) * sum(n * n for n in b.values()))
+            exact = 1.0 if a == b else sum(n * b[t] for t, n in a.items()) / norm if norm else 0.0
+            errors.append(abs(value - exact))
+    # 128 lanes estimate an angle with a standard error of at most 1 / sqrt(128).
+    assert max(errors) < 5 / math.sqrt(128) and sum(errors) / len(errors) < 1 / math.sqrt(128)
+
+
 def test_fingerprints_add_up():
     one, other, both, turned = (fingerprints.fingerprints(pa.array([t])) for t in (
         "a b c d\ne f g", "h i j k", "a b c d\ne f g\nh i j k", "h i j k\na b c d\ne f g"))
