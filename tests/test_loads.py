@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rillet.jobs import music_loads
 from rillet.operators import quality
+from rillet.plans import music as M
 from rillet.schemas import LISTEN_LOG, SONG_CATALOG
 
 # Catalog and log rows made up for the test.
@@ -67,3 +68,18 @@ def test_repeating_a_scheduled_run_repeats_its_failed_checks(spark, scratch):
               music_loads.load_music_scheduled(catalog, log, scratch, strict=True, run_id="11:00").collect()}
     assert report == {("staging_events", "not_empty"): 3, ("staging_songs", "not_empty"): 2, ("time", "no_nulls"): 0, ("songs", "no_nulls"): 0,
                       ("artists", "no_nulls"): 0, ("songplays", "no_nulls"): 0, ("users", "unchecked"): None}
+
+
+def test_artist_matching_pairs_each_play_and_song_once(spark):
+    columns = "artist string, page string, ts long, userId string, level string, sessionId long, location string, userAgent string"
+    log = spark.createDataFrame([(artist, "NextSong", 1000 + i % 2, "1", "free", 7, None, "x")
+                                 for i, artist in enumerate(["Ann", "Ann", "Ann B", None])] + [("Ann", "Home", 1000, "1", "free", 7, None, "x")], columns)
+    # Song s1 stands under two names, both of which are played at the same time.
+    records = spark.createDataFrame([("Ann", "s1", "a1"), ("Ann", "s1", "a1"), ("Ann B", "s1", "a1"), ("Ann", "s2", "a1"), (None, "s3", "a2")],
+                                    "artist_name string, song_id string, artist_id string")
+    fact = M.songplays_by_artist(log, records)
+    rows = fact.collect()
+    assert sorted(r.song_id for r in rows) == ["s1", "s2"] and len({r.songplay_id for r in rows}) == 2
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    # Pairs are only made distinct where a song has several names.
+    assert plan.index("Union") < plan.index("Aggregate")
