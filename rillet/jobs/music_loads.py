@@ -392,8 +392,10 @@ def load_music_run(songplays: DataFrame, songs: DataFrame, out: str, run_id: str
 def fact_append_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The exact-match fact loaded twice into an empty table, appending and truncating."""
     catalog, log = _inputs(spark, source_dir)
-    fact = M.songplays_exact(log, M.songs_dim(catalog), M.artists_dim(catalog))
     out = new_work_folder(spark, "fact-load")
+    # Written first, so that the four loads do not match the plays four times.
+    fact = spark.read.parquet(sinks.write_parquet(
+        M.songplays_exact(log, M.songs_dim(catalog), M.artists_dim(catalog)), f"{out}/fact"))
     rows = []
     for mode, truncate in (("append", False), ("truncate", True)):
         path = f"{out}/{mode}"

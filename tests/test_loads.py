@@ -83,3 +83,16 @@ def test_artist_matching_pairs_each_play_and_song_once(spark):
     plan = fact._jdf.queryExecution().optimizedPlan().toString()
     # Pairs are only made distinct where a song has several names.
     assert plan.index("Union") < plan.index("Aggregate")
+
+
+def test_repeated_fact_loads_match_the_plays_once(spark, scratch, monkeypatch):
+    catalog, log = frames(spark)
+    monkeypatch.setattr(music_loads, "_inputs", lambda *_: (catalog, log))
+    loaded = []
+    monkeypatch.setattr(music_loads.sinks, "load_fact", lambda rows, path, truncate: (loaded.append(rows), rows.write.mode(
+        "overwrite" if truncate else "append").parquet(path)))
+    monkeypatch.setattr(music_loads.sinks, "read_table", lambda session, path: session.read.parquet(path))
+    counts = {r["mode"]: r["rows"] for r in music_loads.fact_append_load(spark, scratch).collect()}
+    plays = log.where("page = 'NextSong'").count()
+    assert counts == {"append": 2 * plays, "truncate": plays}
+    assert len(loaded) == 4 and not any("Join" in rows._jdf.queryExecution().optimizedPlan().toString() for rows in loaded)
