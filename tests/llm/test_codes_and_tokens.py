@@ -130,6 +130,19 @@ def test_scores_match_exact_counts(spark, most_broadcast):
     np.testing.assert_allclose([g[6] / g[2] for g in got], [w[6] / w[2] for w in want], atol=0.25)
 
 
+def test_large_filters_do_not_read_texts_more_often(spark):
+    rows, read = made_up_rows(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame(rows, SCHEMA).select("doc_id", "text").mapInArrow(counted, "doc_id long, text string")
+    found = language_model.score_texts(docs, most_broadcast=1, segment_text=1 << 12)
+    assert len(found.collect()) == len(rows) and read.value <= 4 * len(rows)
+
+
 def test_common_and_rare_words_add_up(spark, monkeypatch):
     rows = made_up_rows()
     monkeypatch.setattr("rillet.llm.corpus_counts.MOST_COMMON", 200)
