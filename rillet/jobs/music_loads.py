@@ -22,6 +22,7 @@ from rillet.operators import quality
 from rillet.operators.dedupe import first_by_key
 from rillet.plans import music as M
 from rillet.session import new_work_folder
+from rillet.sinks.small_files import mounted_path, write_small_folders
 from rillet.sinks.versions import VersionedTable, bucket_of, load_tables, rewrite_by_key
 from rillet.sources.files import read_source_table
 
@@ -54,8 +55,11 @@ def build_music_star(catalog: DataFrame, log: DataFrame, out: str,
     # A (year, artist) folder holds one artist's songs of a year, a small bounded group,
     # so hashing on the keys over all tasks is safe and spreads the many folders.
     tasks = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sinks.write_partitioned(songs, paths["songs"], list(song_partitions),
-                            num_partitions=tasks if "artist_id" in song_partitions else None)
+    if "artist_id" in song_partitions and mounted_path(catalog.sparkSession, out):
+        write_small_folders(songs, paths["songs"], list(song_partitions), tasks)
+    else:
+        sinks.write_partitioned(songs, paths["songs"], list(song_partitions),
+                                num_partitions=tasks if "artist_id" in song_partitions else None)
     sinks.write_parquet(artists, paths["artists"])
     sinks.write_parquet(M.users_latest_level(play_rows), paths["users"])
     sinks.write_partitioned(M.time_dim(play_rows), paths["time"], ["year", "month"])

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,14 @@ def test_star_build_rerun_gives_same_tables(spark, scratch):
     assert a == b and [r["songplay_id"] for r in a] == [1, 2, 3]
 
 
+def test_star_build_makes_one_file_for_each_year_and_artist(spark, scratch):
+    catalog, log = frames(spark)
+    songs = music_loads.build_music_star(catalog, log, scratch)["songs"]
+    folders = [files for folder, _, files in os.walk(songs) if "artist_id=" in folder]
+    assert len(folders) == catalog.select("year", "artist_id").distinct().count()
+    assert all(len(files) == 1 for files in folders)
+
+
 def test_checks_are_made_while_the_rows_are_written(spark, scratch):
     checks = quality.WriteChecks([quality.not_empty("t"), quality.no_nulls("t", "v"), quality.not_empty("none")])
     rows = spark.createDataFrame([(1,), (None,), (3,)], "v int")

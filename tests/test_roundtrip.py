@@ -1,8 +1,11 @@
+import os
+
 from pyspark.sql import functions as F
 
 from rillet import sinks
 from rillet.operators.cleaning import filter_key
 from rillet.schemas import EVENT_CSV
+from rillet.sinks import small_files
 from rillet.sources.files import read_csv_folder
 
 
@@ -36,6 +39,16 @@ def test_partitioned_write_replaces_only_written_partitions(spark, scratch):
     assert got == [(1, 10), (3, 11)]
 
 
+def test_small_folders_keep_all_values_and_replace_old_rows(spark, scratch):
+    # Artist ids made up for the test: characters that folder names cannot hold, empty and NULL.
+    rows = [(1, 2000, "a/b=c"), (2, 2000, "a/b=c"), (3, None, "100%"), (4, 2001, ""), (5, 2001, None), (None, 2001, "x:*?")]
+    small_files.write_small_folders(spark.createDataFrame([(9, 1999, "old")], "v int, year int, artist string"), scratch, ["year", "artist"], 3)
+    small_files.write_small_folders(spark.createDataFrame(rows, "v int, year int, artist string"), scratch, ["year", "artist"], 3)
+    back = spark.read.parquet(scratch).select("v", "year", "artist").collect()
+    assert sorted(map(tuple, back), key=str) == sorted(((v, y, a or None) for v, y, a in rows), key=str)
+    assert os.path.exists(f"{scratch}/_SUCCESS")
+
+
 def test_keyed_table_lookup_reads_one_bucket(spark, scratch, capsys):
     from rillet.plans import keyed_plays as K
     df = spark.createDataFrame([(s, i, "a", "b", 1.0) for s in range(40) for i in range(3)],
