@@ -74,3 +74,17 @@ def write_small_folders(df: DataFrame, path: str, by: list[str], tasks: int) ->
      .mapInArrow(lambda b: _write_folders(b, root, by), "files long")
      .write.format("noop").mode("overwrite").save())
     df.limit(0).write.partitionBy(*by).mode("append").parquet(path)
+
+
+def write_text_files(files: DataFrame, path: str) -> None:
+    """Add one text file for each row of ``files`` (``name, text``; names are unique and relative
+    to ``path``, which must be on a mounted file system that all tasks share)."""
+    root = mounted_path(files.sparkSession, path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(batch.column("name").to_pylist(), batch.column("text").to_pylist()):
+                put_file(f"{root}/{name}", f"{text}\n".encode())
+            yield pa.RecordBatch.from_arrays([pa.array(np.array([batch.num_rows]))], names=["files"])
+
+    files.select("name", "text").mapInArrow(write, "files long").write.format("noop").mode("overwrite").save()
