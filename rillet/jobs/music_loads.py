@@ -85,7 +85,9 @@ STAR_KEYS = {"songplays": "songplay_id", "users": "user_id", "songs": "song_id",
 
 def star_checks(spark: SparkSession, paths: dict[str, str], strict: bool = False) -> DataFrame:
     """Emptiness and NULL-key checks of the five star tables as written."""
-    tables = {name: spark.read.parquet(paths[name]) for name in STAR_KEYS}
+    # Keys lie in the files: deriving columns from very many folder names would only take time.
+    files = spark.read.option("recursiveFileLookup", "true")
+    tables = {name: files.parquet(paths[name]) for name in STAR_KEYS}
     checks = [quality.not_empty(t) for t in STAR_KEYS]
     checks += [quality.no_nulls(t, key, check="no_null_key") for t, key in STAR_KEYS.items()]
     return quality.run_checks(tables, checks, strict=strict)

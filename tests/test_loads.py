@@ -57,6 +57,15 @@ def test_star_build_makes_one_file_for_each_year_and_artist(spark, scratch):
     assert all(len(files) == 1 for files in folders)
 
 
+def test_star_checks_read_keys_without_folder_columns(spark, scratch, monkeypatch):
+    paths = music_loads.build_music_star(*frames(spark), scratch)
+    seen, run = {}, quality.run_checks
+    monkeypatch.setattr(quality, "run_checks", lambda tables, *a, **k: seen.update(tables) or run(tables, *a, **k))
+    report = {(r["table"], r["check"]): r["observed"] for r in music_loads.star_checks(spark, paths, strict=True).collect()}
+    assert seen["songs"].columns == ["song_id", "title", "duration"]
+    assert report["songs", "not_empty"] == spark.read.parquet(paths["songs"]).count() and report["songs", "no_null_key"] == 0
+
+
 def test_checks_are_made_while_the_rows_are_written(spark, scratch):
     checks = quality.WriteChecks([quality.not_empty("t"), quality.no_nulls("t", "v"), quality.not_empty("none")])
     rows = spark.createDataFrame([(1,), (None,), (3,)], "v int")
