@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rillet.llm import (embedding_duplicates, fingerprints, language, line_templates, mixing, near_duplicates, packing,
-                        repeats, substring_index, token_files, transform_merge)
+                        repeats, substring_index, textarrays, token_files, transform_merge)
 from rillet.llm.components import connected_components
 from rillet.llm.elias_fano import EliasFano
 from rillet.llm.tokens import PieceTokenizer, tokenizer_definition
@@ -136,6 +136,33 @@ def test_index_gets_each_window_of_a_crowded_anchor_once(docs, monkeypatch):
     assert spans.where("spans is not null").count() == 6
 
 
+def test_merge_holds_whole_strings_only(monkeypatch):
+    rng = np.random.default_rng(3)
+    data = np.tile(rng.integers(97, 100, 700, dtype=np.uint8), 2)
+    offsets = np.array([0, 100, 240, 700, 800, 940, 1400])
+    windows = [(t, p) for t in range(6) for p in range(offsets[t + 1] - offsets[t] - 99)]
+    merge = transform_merge.merge_transforms
+
+    def counted(transforms, *rest):
+        assert sum(len(column) for shard in transforms for column in shard) == 4 * len(windows)
+        return merge(transforms, *rest)
+
+    monkeypatch.setattr(transform_merge, "merge_transforms", counted)
+    doc, start = np.array([5, 4, 3, 2, 6, 1]), np.array([0, 7, 0, 9, 0, 0])
+    first_doc, first_place = transform_merge.strings_by_merge(data, offsets, doc, start, 100)
+    first = {}
+    for t, p in windows:
+        text, place = data[offsets[t] + p:][:100].tobytes(), (doc[t], start[t] + p)
+        first[text] = min(first.get(text, place), place)
+    assert [*zip(first_doc, first_place)] == [first[data[offsets[t] + p:][:100].tobytes()] for t, p in windows]
+
+
+def test_hashes_with_equal_upper_bits_get_different_numbers():
+    hashes = np.array([5 << 40, 9, (5 << 40) + 1, 9, 5 << 40, 1 << 63], np.uint64)
+    assert textarrays.equal_numbers(hashes).tolist() == [1, 0, 2, 0, 1, 3]
+    assert textarrays.equal_numbers(hashes[[0, 1, 5, 1]]).tolist() == [1, 0, 2, 0]
+
+
 def test_many_rows_without_an_id_keep_their_own_words(spark):
     passage = " ".join(f"p{i}" for i in range(50))
     rows = [(1, passage), *[(None, f"{passage} {i}") for i in range(1000)],
